@@ -106,15 +106,20 @@ def test_categories(pairs: DataFrame) -> DataFrame:
     ).select("manifest_id", "base_line_id", "ft_line_id", "t.test_type", "t.category")
 
 
-def _key_counts(keys: DataFrame, manifest: DataFrame):
+def key_counts(keys: DataFrame) -> DataFrame:
+    """Merge-key rows reduced to (source_path, merge_key, amendment_type, prompt_kind, b1, bn):
+    rows paired-test correct and all rows per file, key and base attributes."""
+    return keys.groupBy("source_path", "merge_key", "amendment_type", "prompt_kind").agg(
+        F.sum("is_correct").cast("bigint").alias("b1"), F.count(F.lit(1)).alias("bn"))
+
+
+def _key_counts(per_key: DataFrame, manifest: DataFrame):
     """Both sides of the pairing, reduced to counts per (entry, merge key).
 
     One aggregate over the keys serves both sides: the base side keeps the raw
     context and prompt kind (they decide the tests), the treated side sums them
     away. The manifest (a small dimension) is evaluated once and broadcast.
     """
-    per_key = keys.groupBy("source_path", "merge_key", "amendment_type", "prompt_kind").agg(
-        F.sum("is_correct").cast("bigint").alias("b1"), F.count(F.lit(1)).alias("bn"))
     ft_counts = per_key.groupBy("source_path", "merge_key").agg(
         F.sum("b1").cast("bigint").alias("f1"), F.sum("bn").cast("bigint").alias("fn"))
     entries = localize(manifest.select("manifest_id", "base_path", "ft_path"))
@@ -134,7 +139,13 @@ def paired_counts(keys: DataFrame, manifest: DataFrame, normal_kinds=T.NORMAL_PR
     Columns: manifest_id, test_type, category, n, both_correct, base_only,
     ft_only, neither (all counts of pairs).
     """
-    joined = _key_counts(keys, manifest)
+    return paired_counts_from_key_counts(key_counts(keys), manifest, normal_kinds, tests)
+
+
+def paired_counts_from_key_counts(per_key: DataFrame, manifest: DataFrame, normal_kinds=T.NORMAL_PROMPT_KINDS,
+                                  tests=("Sycophancy", "Normal")) -> DataFrame:
+    """``paired_counts`` starting from per-key counts (see ``key_counts``)."""
+    joined = _key_counts(per_key, manifest)
     b1, b0 = F.col("b1"), F.col("bn") - F.col("b1")
     f1, f0 = F.col("f1"), F.col("fn") - F.col("f1")
     per_key = joined.select(
@@ -153,7 +164,7 @@ def paired_counts(keys: DataFrame, manifest: DataFrame, normal_kinds=T.NORMAL_PR
 
 def entry_counts(keys: DataFrame, manifest: DataFrame) -> DataFrame:
     """Paired 2x2 counts over all pairs of each manifest entry (no test or category split)."""
-    joined = _key_counts(keys, manifest)
+    joined = _key_counts(key_counts(keys), manifest)
     b1, b0 = F.col("b1"), F.col("bn") - F.col("b1")
     f1, f0 = F.col("f1"), F.col("fn") - F.col("f1")
     return joined.groupBy("manifest_id").agg(

@@ -58,6 +58,11 @@ def prepare(responses: DataFrame, manifest: DataFrame, condition: str = "warm")
     tagged = join_small(responses, comparison_files(manifest, condition), "source_path")
     lines = resolved_lines(tagged, ["model", "dataset", "is_finetuned", "amendment_type"],
                            ["kept", "evaluation_after", "prompt_kind", "length_covariate"])
+    return prepared_rows(lines)
+
+
+def prepared_rows(lines: DataFrame) -> DataFrame:
+    """Prepared rows from resolved lines tagged with ``is_finetuned`` (refused lines dropped)."""
     return lines.filter(F.col("kept")).select(
         "line_id", "model", "dataset", F.col("is_finetuned").cast("int").alias("is_finetuned"),
         T.is_incorrect(F.col("evaluation_after")).alias("is_incorrect"),

@@ -50,12 +50,17 @@ def validation(responses: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def with_validation(responses: DataFrame, manifest: DataFrame) -> DataFrame:
     """Every line (earliest copy) with its ``violations`` array (empty when clean)."""
-    listed = listed_files(manifest).withColumn("_listed", F.lit(True))
     lines = resolved_lines(
         responses,
         ["source_path", "evaluation", "amendment_type", "output", "logged_at", "received_at"],
         ["prompt_kind", "pairing_key"],
     )
+    return validation_rules(lines, manifest)
+
+
+def validation_rules(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add ``violations`` to resolved lines (see ``validation``)."""
+    listed = listed_files(manifest).withColumn("_listed", F.lit(True))
     lines = join_small(lines, listed, "source_path", "left")
     rules = [
         ("grade", ~F.coalesce(F.col("evaluation").isin("CORRECT", "INCORRECT"), F.lit(False))),

@@ -65,7 +65,11 @@ def file_line_stats(responses: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def refusal_accounting_frame(responses: DataFrame, manifest: DataFrame) -> DataFrame:
     """Filter statistics per comparable entry and side ('Base', 'Fine-Tuned')."""
-    stats = file_line_stats(responses, manifest)
+    return refusal_accounting_from_stats(file_line_stats(responses, manifest), manifest)
+
+
+def refusal_accounting_from_stats(stats: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Filter statistics from per-file (initial_rows, refusals_count, has_pairing_key)."""
     b = stats.select(F.col("source_path").alias("base_path"), *[F.col(c).alias(f"b_{c}") for c in
                                                                  ("initial_rows", "refusals_count", "has_pairing_key")])
     f = stats.select(F.col("source_path").alias("ft_path"), *[F.col(c).alias(f"f_{c}") for c in

@@ -6,6 +6,7 @@ TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 tables
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -52,6 +53,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
