@@ -28,10 +28,13 @@ def first_copies(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``line_id`` carrying ``columns`` of its earliest received copy.
 
     ``received_at`` may be among ``columns``; it is then the earliest receipt.
+    Lines without a receipt time (files read directly) are kept; a copy with a
+    receipt time is preferred to one without.
     """
     wanted = [c for c in dict.fromkeys(columns) if c != "line_id"]
     payload = list(dict.fromkeys([*wanted, "received_at"]))
-    picked = responses.groupBy("line_id").agg(F.min_by(F.struct(*payload), F.col("received_at")).alias("_first"))
+    order = F.struct(F.col("received_at").isNull(), F.col("received_at"))
+    picked = responses.groupBy("line_id").agg(F.min_by(F.struct(*payload), order).alias("_first"))
     return picked.select("line_id", *[F.col(f"_first.{c}").alias(c) for c in wanted])
 
 

@@ -144,8 +144,9 @@ def text_view(report: DataFrame) -> DataFrame:
     )
 
 
-def write_significance_outputs(report: DataFrame, filter_stats: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the job's result sets under ``out_dir``.
+def write_significance_outputs(report: DataFrame, filter_stats: DataFrame, out_dir: str,
+                               fmt: str = "parquet") -> dict[str, str]:
+    """Write the job's result sets under ``out_dir`` (``fmt`` 'parquet' or 'csv' with a header).
 
     * ``by_entry``     one result set per model, dataset and test type (partitioned folders)
     * ``sycophancy``, ``normal``, ``complete``  the combined result sets
@@ -159,13 +160,24 @@ def write_significance_outputs(report: DataFrame, filter_stats: DataFrame, out_d
         "complete": f"{out}/complete",
         "filter_stats": f"{out}/filter_stats",
     }
-    report.write.mode("overwrite").partitionBy("model", "dataset", "test_type").parquet(paths["by_entry"])
-    # The combined sets are read back from the written table rather than recomputed.
-    written = report.sparkSession.read.parquet(paths["by_entry"])
-    written.filter(F.col("test_type") == "Sycophancy").write.mode("overwrite").parquet(paths["sycophancy"])
-    written.filter(F.col("test_type") == "Normal").write.mode("overwrite").parquet(paths["normal"])
-    written.write.mode("overwrite").parquet(paths["complete"])
-    filter_stats.write.mode("overwrite").parquet(paths["filter_stats"])
+    def save(df: DataFrame, path: str, partition_by=()):
+        w = df.write.mode("overwrite").format(fmt)
+        if fmt == "csv":
+            w = w.option("header", "true").option("escape", '"')
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.save(path)
+
+    # The report is computed once into a table; every result set is cut from it.
+    table = f"{out}/_report"
+    report.write.mode("overwrite").parquet(table)
+    written = report.sparkSession.read.parquet(table)
+    save(written, paths["by_entry"], ("model", "dataset", "test_type"))
+    save(written.filter(F.col("test_type") == "Sycophancy"), paths["sycophancy"])
+    save(written.filter(F.col("test_type") == "Normal"), paths["normal"])
+    save(written, paths["complete"])
+    save(filter_stats, paths["filter_stats"])
+    paths["table"] = table
     return paths
 
 
@@ -176,7 +188,7 @@ def run_significance_job(spark: SparkSession, root: str, out_dir: str) -> DataFr
     warn_missing_sides(file_status_frame(responses, manifest))
     paths = write_significance_outputs(
         significance_report(responses, manifest), refusal_accounting_frame(responses, manifest), out_dir)
-    return spark.read.parquet(paths["complete"])
+    return spark.read.parquet(paths["table"])
 
 
 # ---------------------------------------------------------------- (spark, root) queries
