@@ -20,7 +20,12 @@ def localize(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | N
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return local_relation(df.sparkSession, rows, df.schema)
+
+
+def local_relation(spark, rows, schema) -> DataFrame:
+    """A DataFrame of collected ``rows`` held in one partition (it is small by construction)."""
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1), schema)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
