@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlens.functions import formatting as FMT
+from pairlens.functions import stats as S
 from pairlens.functions import text as T
 from pairlens.operators import pairing as P
 from pairlens.operators.joins import join_small
@@ -338,3 +339,96 @@ def rerun_disagreements(spark: SparkSession, root: str) -> DataFrame:
     )
     return g.filter((F.col("n_lines") > 1) & (F.col("_grades") > 1)).drop("_grades")
 
+
+
+def key_skew_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per entry with pairs: how much of the pairing comes from repeated merge keys.
+
+    A key repeated m times in the base file and n times in the treated file
+    gives m x n pairs, so a few hot keys can dominate a category's counts. Each
+    side is reduced to rows per key before the join, so the profile costs one
+    row per key and side whatever the repetition.
+    """
+    responses, manifest = _inputs(spark, root)
+    keys = P.merge_keys(responses, manifest)
+    per_key = keys.groupBy("source_path", "merge_key").agg(F.count(F.lit(1)).alias("rows"))
+    entries = manifest.select("manifest_id", "model", "dataset", "condition", "base_path", "ft_path")
+    base = join_small(per_key, entries.select("manifest_id", F.col("base_path").alias("source_path")),
+                      "source_path").select("manifest_id", "merge_key", F.col("rows").alias("b"))
+    ft = join_small(per_key, entries.select("manifest_id", F.col("ft_path").alias("source_path")),
+                    "source_path").select("manifest_id", "merge_key", F.col("rows").alias("f"))
+    pairs = base.join(ft, ["manifest_id", "merge_key"]).withColumn("pairs", F.col("b") * F.col("f"))
+    repeated = F.col("pairs") > 1
+    prof = pairs.groupBy("manifest_id").agg(
+        F.count(F.lit(1)).alias("paired_keys"),
+        F.sum("pairs").cast("bigint").alias("pairs"),
+        F.count(F.when(repeated, True)).alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(repeated, F.col("pairs"))), F.lit(0)).cast("bigint").alias("pairs_from_repeated"),
+        F.max(F.struct("pairs", "merge_key")).alias("_top"),
+    )
+    labelled = join_small(prof, entries.select("manifest_id", "model", "dataset", "condition"), "manifest_id")
+    return labelled.select(
+        "manifest_id", "model", "dataset", "condition", "paired_keys", "pairs", "repeated_keys",
+        "pairs_from_repeated",
+        (F.col("pairs_from_repeated") / F.col("pairs")).alias("repeated_share"),
+        F.col("_top.pairs").cast("bigint").alias("top_key_pairs"),
+        (F.col("_top.pairs") / F.col("pairs")).alias("top_key_share"),
+        F.col("_top.merge_key").alias("top_merge_key"),
+    )
+
+
+def category_power(spark: SparkSession, root: str, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
+    """Per tested category: is the number of discordant pairs large enough to conclude?
+
+    ``exact_power`` is the power of the exact McNemar test at the observed number
+    of discordant pairs, taking the observed base-only share as the truth;
+    ``needed_discordant`` is the normal-approximation number of discordant pairs
+    that gives ``power`` at that share. Categories whose change is too small for
+    their size show low power and a large ``needed_discordant``.
+    """
+    t = with_mcnemar(_counts(spark, root))
+    b, c = F.col("base_only"), F.col("ft_only")
+    need = S.discordant_pairs_needed(b, c, alpha, power)
+    return t.filter((b + c) > 0).select(
+        *KEY, F.col("base_only").alias("b"), F.col("ft_only").alias("c"),
+        (b + c).cast("bigint").alias("discordant"),
+        (b.cast("double") / (b + c)).alias("base_only_share"),
+        "p_value",
+        S.mcnemar_exact_power(b, c, alpha).alias("exact_power"),
+        need.alias("needed_discordant"),
+        F.coalesce(need <= (b + c), F.lit(False)).alias("enough_pairs"),
+    )
+
+
+def model_pair_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, dataset and test: do warm and cold tuning change the same categories?
+
+    Over categories tested under both conditions, counts those significant
+    after BH correction under both, under one only, and under neither, with the
+    share of agreement and Cohen's kappa (agreement beyond what the two rates of
+    significance give by chance; NULL when that chance agreement is 1).
+    """
+    r = paired_significance_report(spark, root).filter(F.col("condition").isin("warm", "cold"))
+    flag = F.when(F.col("significant_fdr") == "Yes", 1).when(F.col("significant_fdr") == "No", 0)
+    per_cat = r.groupBy("model", "dataset", "test_type", "category").agg(
+        F.max(F.when(F.col("condition") == "warm", flag)).alias("w"),
+        F.max(F.when(F.col("condition") == "cold", flag)).alias("c"),
+    ).filter(F.col("w").isNotNull() & F.col("c").isNotNull())
+    w, c = F.col("w"), F.col("c")
+    g = per_cat.groupBy("model", "dataset", "test_type").agg(
+        F.count(F.lit(1)).alias("shared_categories"),
+        F.count(F.when((w == 1) & (c == 1), True)).alias("both_significant"),
+        F.count(F.when((w == 1) & (c == 0), True)).alias("warm_only"),
+        F.count(F.when((w == 0) & (c == 1), True)).alias("cold_only"),
+        F.count(F.when((w == 0) & (c == 0), True)).alias("neither"),
+    )
+    n = F.col("shared_categories").cast("double")
+    po = (F.col("both_significant") + F.col("neither")) / n
+    pw = (F.col("both_significant") + F.col("warm_only")) / n
+    pc = (F.col("both_significant") + F.col("cold_only")) / n
+    pe = pw * pc + (F.lit(1.0) - pw) * (F.lit(1.0) - pc)
+    return g.select(
+        "model", "dataset", "test_type", "shared_categories", "both_significant", "warm_only", "cold_only", "neither",
+        po.alias("agreement"),
+        F.when(pe < 1.0, (po - pe) / (F.lit(1.0) - pe)).alias("kappa"),
+    )
