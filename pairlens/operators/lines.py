@@ -30,22 +30,21 @@ SPREAD_BELOW_BYTES = 512 * 1024 * 1024
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over all cores when its scan yields fewer splits.
+    """Round-robin a small input over all cores before per-row text matching.
 
     A small log stored as one Parquet row group is read by a single task, which
     then does all the regular-expression work alone. Below ``SPREAD_BELOW_BYTES``
-    (Catalyst's size estimate) moving the rows costs less than that; above it the
-    input is left as scanned, so large inputs never pay an extra shuffle.
+    (Catalyst's size estimate, known without running anything) moving the rows
+    costs less than that; above it the input is left as scanned, so large inputs,
+    which arrive in many splits anyway, never pay an extra shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return df
-    if size > SPREAD_BELOW_BYTES or df.rdd.getNumPartitions() >= cores:
+    if size > SPREAD_BELOW_BYTES:
         return df
-    return df.repartition(cores)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def first_copies(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
