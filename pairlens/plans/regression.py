@@ -137,15 +137,26 @@ class SpecFit:
         return self.spec.name + ("_with_length" if self.with_length else "")
 
 
-def fit_spec(prepared: DataFrame, spec: Spec, with_length: bool = False,
-             max_local_cells: int = G.MAX_LOCAL_CELLS) -> SpecFit:
-    """Fit one specification on its rows (rows with a NULL model variable left out)."""
+def _fit_rows(prepared: DataFrame, spec: Spec, with_length: bool) -> DataFrame:
+    """The rows one fit uses: the specification's rows with no NULL model variable."""
     rows = spec.rows(prepared)
     for v in spec.variables:
         rows = rows.filter(F.col(v).isNotNull())
     if with_length:
         rows = rows.filter(F.col(LENGTH).isNotNull())
-    cat = G.collapse(rows, spec.variables).toPandas()
+    return rows
+
+
+def fit_spec(prepared: DataFrame, spec: Spec, with_length: bool = False,
+             max_local_cells: int = G.MAX_LOCAL_CELLS, cat: pd.DataFrame | None = None) -> SpecFit:
+    """Fit one specification on its rows (rows with a NULL model variable left out).
+
+    ``cat`` may pass in its categorical cells when they were collected already
+    (see ``categorical_cells``).
+    """
+    rows = _fit_rows(prepared, spec, with_length)
+    if cat is None:
+        cat = G.collapse(rows, spec.variables).toPandas()
     terms = spec_terms(spec, cat, with_length)
     if not with_length:
         return SpecFit(spec, False, G.fit_cells(cat, terms), cat, cat)
@@ -156,10 +167,36 @@ def fit_spec(prepared: DataFrame, spec: Spec, with_length: bool = False,
     return SpecFit(spec, True, G.fit_distributed(full, spec.variables, terms, LENGTH), cat, full)
 
 
+def categorical_cells(prepared: DataFrame, fits: list[tuple[Spec, bool]]) -> list[pd.DataFrame]:
+    """Categorical cells of several (specification, with length) fits, collected in one job.
+
+    Each fit's cells are the collapse of its own rows, so their number is bounded
+    by the design's levels; the collapses are unioned under a fit label and
+    fetched together instead of one collect per fit.
+    """
+    names = list(dict.fromkeys(v for spec, _ in fits for v in spec.variables))
+    types = {f.name: f.dataType for f in prepared.schema.fields}
+    parts = []
+    for i, (spec, with_length) in enumerate(fits):
+        cells = G.collapse(_fit_rows(prepared, spec, with_length), spec.variables)
+        parts.append(cells.select(
+            F.lit(i).alias("_fit"),
+            *[F.col(v) if v in spec.variables else F.lit(None).cast(types[v]).alias(v) for v in names],
+            "n", "k"))
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    collected = union.toPandas()
+    return [collected[collected["_fit"] == i][[*spec.variables, "n", "k"]].reset_index(drop=True)
+            for i, (spec, _) in enumerate(fits)]
+
+
 def fit_all(prepared: DataFrame, with_length: bool | None = None) -> list[SpecFit]:
     """All four specifications; both with and without length unless one is chosen."""
     variants = [False, True] if with_length is None else [with_length]
-    return [fit_spec(prepared, s, wl) for wl in variants for s in SPECS.values()]
+    fits = [(s, wl) for wl in variants for s in SPECS.values()]
+    cats = categorical_cells(prepared, fits)
+    return [fit_spec(prepared, s, wl, cat=c) for (s, wl), c in zip(fits, cats)]
 
 
 # ---------------------------------------------------------------- effects
@@ -322,10 +359,12 @@ def _prepared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _prepared_once(spark: SparkSession, root: str) -> DataFrame:
-    """The prepared table, checkpointed so several fits read it without recomputing it."""
-    from pairlens.session import shared_dir
-    shared_dir(spark)
-    return _prepared(spark, root).checkpoint(eager=True)
+    """The prepared table, written once as Parquet below the shared folder so several
+    fits read it (only the columns each needs) without recomputing it."""
+    from pairlens.session import scratch_path
+    path = scratch_path(spark, "prepared")
+    _prepared(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def response_ingest(spark: SparkSession, root: str) -> DataFrame:
