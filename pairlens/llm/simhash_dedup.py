@@ -91,14 +91,16 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     indexed = prints.select("node", "fingerprint", F.explode(wildcard_keys(F.col("fingerprint"), max_bits)).alias("key"))
     by_key = Window.partitionBy("key.wiped", "key.bits")
-    sized = (indexed.withColumn("place", F.row_number().over(by_key.orderBy("fingerprint")) - 1)
-             .withColumn("size", F.count("*").over(by_key)).filter("size > 1"))
+    sized = stored(indexed.withColumn("place", F.row_number().over(by_key.orderBy("fingerprint")) - 1)
+                   .withColumn("size", F.count("*").over(by_key)).filter("size > 1")
+                   .select(F.xxhash64("key.wiped", "key.bits").alias("key"), "place", "size", "node", "fingerprint"), "shared-keys")
     last = F.floor((F.col("size") - 1) / BLOCK).cast("int")
     own = F.floor(F.col("place") / BLOCK).cast("int")
-    # Every two blocks of a group meet once: block i goes to the pairs (i, j) and (j, i) with i <= j.
+    # Every two blocks of a large group meet once: block i goes to the pairs (i, j) and (j, i) with i <= j.
     pairs = F.transform(F.sequence(F.lit(0), last), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    dealt = sized.select("node", "fingerprint", F.xxhash64("key.wiped", "key.bits").alias("key"), F.explode(pairs).alias("pair"))
-    dealt = dealt.select("key", F.col("pair.i").alias("i"), F.col("pair.j").alias("j"), "node", "fingerprint")
+    large = sized.filter(F.col("size") > BLOCK).select("key", F.inline(pairs), "node", "fingerprint")
+    small = sized.filter(F.col("size") <= BLOCK).select("key", F.lit(0).alias("i"), F.lit(0).alias("j"), "node", "fingerprint")
+    dealt = small.unionByName(large)
     grouped = dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
