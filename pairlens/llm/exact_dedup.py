@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlens.llm import bloom
+from pairlens.llm.skew import join_groups
 from pairlens.llm.storage import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -35,7 +36,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     digests = stored(docs.select(
         docs[doc_id].alias("doc_id"), content_hash(docs[text]).alias("text_sha256"),
         F.char_length(F.coalesce(docs[text], F.lit(""))).alias("n_chars")), "content-hashes")
-    bits = bloom.filter_bits(digests.count())
+    total = digests.count()
+    bits = bloom.filter_bits(total)
     repeated = bloom.repetition_filter(digests.filter("doc_id IS NOT NULL"), "text_sha256", bits)
     key = F.when(F.col("doc_id").isNotNull(), F.col("text_sha256"))
     marked = bloom.mark(digests, key, repeated, bits)
@@ -48,7 +50,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     groups = rows.groupBy("text_sha256").agg(
         F.max(F.struct(F.col("n_chars"), (-F.col("doc_id")).alias("order"))).alias("best"), F.count("*").alias("group_size")
     ).select("text_sha256", (-F.col("best.order")).alias("keep_id"), "group_size")
-    grouped = rows.join(groups, "text_sha256").select(
+    grouped = join_groups(rows, groups, "text_sha256", "group_size", total).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
     return single.unionByName(grouped)
 
