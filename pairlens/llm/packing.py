@@ -28,7 +28,7 @@ from pairlens.llm.tokenizer import END_OF_DOCUMENT, encoder
 
 SEQUENCE_TOKENS = 1024
 # Pieces that are numbered in one sorted group.
-GROUP_ROWS = 100_000
+GROUP_ROWS = 10_000
 
 
 def fullest(room: int, left: dict[int, int]) -> Counter:
