@@ -39,6 +39,8 @@ WORD = r"[\p{L}\p{N}]++"
 
 SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
 CONTEXT_CHARS = 40
+# Matches that are located in one run; a text's runs are then put one after the other.
+RUN_MATCHES = 200
 MIN_DOCUMENTS = 3
 GENERALISE = 0.8
 REMOVE = 0.95
@@ -83,7 +85,19 @@ def _located(text: Column, kind: str, context: int) -> Column:
                         .otherwise(state["spans"]).alias("spans"))
 
     nothing = F.array().cast(SPANS)
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda state: state["spans"])
+
+    def run(parts: Column, number: Column) -> Column:
+        return F.aggregate(F.slice(parts, number * RUN_MATCHES + 1, F.lit(RUN_MATCHES)), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step)
+
+    def put_after(state: Column, found: Column) -> Column:
+        moved = F.transform(found["spans"], lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"]))
+        return F.struct((state["at"] + found["at"]).alias("at"), F.array_append(state["runs"], moved).alias("runs"))
+
+    # Arrays of one element give the parts a name, so that they are computed once.
+    runs = F.transform(F.array(parts), lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(p) - 1) / RUN_MATCHES).cast("int")), lambda number: run(p, number)))[0]
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs"))
+    found = F.aggregate(runs, begin, put_after, lambda state: F.flatten(state["runs"]))
     return F.when(F.size(matches) > 0, found).otherwise(nothing)
 
 
