@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,19 +33,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share, for intermediate tables.
 
-    When the setting is absent (local runs and tests) a fresh folder under the
-    system temporary directory is created and recorded in the session, so every
-    later call in the same session agrees on it.
+    It is the one named by ``spark.checkpoint.dir`` or, where that is unset, the one
+    given to ``SparkContext.setCheckpointDir``.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="pairlens-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("Start the session with spark.checkpoint.dir set to a folder that the driver and all executors share.")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

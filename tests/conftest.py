@@ -21,7 +21,7 @@ from pairlens.session import build_session
 def spark():
     s = build_session(master="local[4]", shuffle_partitions=4, app_name="pairlens-tests")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pairlens-test-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pairlens-test-"))
     yield s
 
 
