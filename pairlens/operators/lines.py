@@ -24,29 +24,6 @@ from pairlens.functions import text as T
 from pairlens.operators.joins import join_small
 
 
-# Inputs up to this estimated size are spread over every core before per-row text
-# matching; larger inputs already arrive in many scan splits and are left alone.
-SPREAD_BELOW_BYTES = 512 * 1024 * 1024
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over all cores before per-row text matching.
-
-    A small log stored as one Parquet row group is read by a single task, which
-    then does all the regular-expression work alone. Below ``SPREAD_BELOW_BYTES``
-    (Catalyst's size estimate, known without running anything) moving the rows
-    costs less than that; above it the input is left as scanned, so large inputs,
-    which arrive in many splits anyway, never pay an extra shuffle.
-    """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return df
-    if size > SPREAD_BELOW_BYTES:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def first_copies(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``line_id`` carrying ``columns`` of its earliest received copy.
 
@@ -119,8 +96,6 @@ def resolved_lines(responses: DataFrame, columns: Sequence[str], derived: Sequen
     if unknown:
         raise ValueError(f"unknown derived columns: {unknown}")
     raw = [c for c in dict.fromkeys(columns) if c not in ("line_id", "received_at")]
-    if any(d in ("is_refusal", "kept", "evaluation_after") for d in derived):
-        responses = spread_small_input(responses)
     src = responses
     if any(d in ("prompt_kind", "length_covariate", "has_pairing_key") for d in derived):
         src = join_small(responses, file_profile(responses), "source_path", "left")

@@ -471,8 +471,9 @@ def run_regression_job(spark: SparkSession, root: str, out_dir: str) -> DataFram
     from pairlens.plans.significance import refusal_accounting_frame
     out = out_dir.rstrip("/")
     responses, manifest = tables.responses(spark, root), tables.manifest(spark, root)
-    prepare(responses, manifest).write.mode("overwrite").partitionBy("model", "dataset").parquet(f"{out}/prepared")
-    prepared = spark.read.parquet(f"{out}/prepared")
+    rows = prepare(responses, manifest)
+    rows.write.mode("overwrite").partitionBy("model", "dataset").parquet(f"{out}/prepared")
+    prepared = spark.read.schema(rows.schema).parquet(f"{out}/prepared")
     fits = fit_all(prepared)
     coef = [{"spec": sf.label, **r} for sf in fits for r in G.coefficient_rows(sf.fit)]
     _frame(spark, [fit_stat_row(sf) for sf in fits], FIT_STATS_SCHEMA).write.mode("overwrite").parquet(
@@ -481,7 +482,7 @@ def run_regression_job(spark: SparkSession, root: str, out_dir: str) -> DataFram
     effects = [r for sf in fits for r in report_rows(sf)]
     _frame(spark, effects, REPORT_SCHEMA).write.mode("overwrite").partitionBy("spec").parquet(f"{out}/effects")
     refusal_accounting_frame(responses, manifest).write.mode("overwrite").parquet(f"{out}/refusal_accounting")
-    return spark.read.parquet(f"{out}/effects").select(*[f.name for f in REPORT_SCHEMA.fields])
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/effects").select(*[f.name for f in REPORT_SCHEMA.fields])
 
 
 def regression_report(spark: SparkSession, root: str) -> DataFrame:

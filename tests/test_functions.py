@@ -135,3 +135,14 @@ def test_odds_ratio_text_uses_infinity_sign(spark):
     df = spark.createDataFrame([(float("inf"),), (1.5,), (None,)], "v double")
     got = [r.t for r in df.select(FMT.fixed(F.col("v"), 2, infinity_symbol=True).alias("t")).collect()]
     assert got == ["∞", "1.50", "N/A"]
+
+
+def test_exact_test_at_very_large_counts(spark):
+    """Counts in the billions take a fraction of a second and agree with the normal law there."""
+    n = 3_000_000_000
+    assert S.exact_p(n, n) == 1.0
+    for z in (1.0, 3.0):
+        shift = round(z * math.sqrt(2 * n) / 2)
+        assert math.isclose(S.exact_p(n - shift, n + shift), math.erfc(z / math.sqrt(2)), rel_tol=1e-4)
+    assert S.exact_p(10, n) == 0.0 and S.exact_p(0, 0) is None
+    assert math.isclose(S.exact_power(n - 42_434, n + 42_434, 0.05), 0.19, abs_tol=0.03)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pairlens.operators import glm as G
 from pairlens.plans import regression
@@ -116,3 +118,15 @@ def test_fit_stats_cover_eight_specs(spark):
         if r.status == "ok":
             assert r.df_resid == r.n_rows - r.n_params and math.isclose(r.deviance, -2 * r.log_likelihood)
     assert G.MAX_ITER == 100
+
+
+def test_report_without_any_fit_is_empty(spark, tmp_path):
+    """A log of one file has no treated rows, so every model is singular."""
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    responses, manifest = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("responses", "eval_manifest"))
+    path = responses.filter("variant = 'original'").agg(F.min("source_path")).first()[0]
+    responses.filter(F.col("source_path") == path).write.parquet(str(tmp_path / "responses.parquet"))
+    manifest.write.parquet(str(tmp_path / "eval_manifest.parquet"))
+    out = str(tmp_path / "out")
+    assert regression.run_regression_job(spark, str(tmp_path), out).count() == 0
+    assert spark.read.parquet(f"{out}/fit_stats").count() == 8
