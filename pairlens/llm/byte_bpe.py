@@ -11,7 +11,6 @@ together: one array holds all their trees.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -21,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlens.llm.texts import map_texts
-from pairlens.llm.tokenizer import SPLIT_PATTERN
 
+# The matches of ``tokenizer.SPLIT_PATTERN``, found sooner: the commonest kind comes first, and no run gives back what it took.
+WORDS = r"""\x20?\p{L}++|\x20?\p{N}++|'(?:[stmd]|re|ve|ll)|\x20?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s++"""
 NO_PAIR = np.int64(1) << np.int64(60)
 # Words whose ids a worker remembers, and tree leaves it builds at once.
 REMEMBERED_WORDS = 300_000
@@ -35,9 +35,10 @@ class ByteBPE:
     def __init__(self, rank_lines: bytes):
         """``rank_lines``: one base64 token and its rank per line."""
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.split = regex.compile(SPLIT_PATTERN)
-        self.size = max(self.tokens) + 1
+        self.split = regex.compile(WORDS)
+        self.size = max(self.ranks.values()) + 1
+        self.tokens = np.full(self.size, None, dtype=object)
+        self.tokens[list(self.ranks.values())] = list(self.ranks)
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)])
         pairs = {}
         for token, rank in self.ranks.items():
@@ -47,21 +48,27 @@ class ByteBPE:
                     pairs[left * self.size + right] = rank
         self.pair_keys = np.array(sorted(pairs), dtype=np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], dtype=np.int64)
+        # First ranks by two bytes; 256 stands for the end of a word.
+        self.byte_pairs = np.full((257, 257), NO_PAIR)
+        self.byte_pairs[:256, :256] = self._rank(self.byte_ids[:, None], self.byte_ids)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a whole text, each match of the split pattern encoded for itself."""
-        words = self.split.findall(text)
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = set(words)
-            self._learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<i4")
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of whole texts, each match of the split pattern encoded for itself.
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        The new words of all texts are encoded together, which costs far less than text by text.
+        """
+        words = [self.split.findall(text) for text in texts]
+        distinct = set().union(*words)
+        new = distinct.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = distinct
+        self._learn(new)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype="<i4") for w in words]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.tokens[ids].tolist())
 
     def _learn(self, words: set[str]) -> None:
         by_width: dict[int, list[tuple[str, bytes]]] = {}
@@ -89,13 +96,14 @@ class ByteBPE:
         """Ids (as little-endian 32-bit integers) of words of at most ``width`` bytes, a power of two."""
         n, spots = len(words), np.arange(width)
         lengths = np.array([len(w) for w in words])
-        ids = np.full((n, width + 1), -1)  # the last column stands for "no neighbour"
-        ids[:, :width][spots < lengths[:, None]] = self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
+        values = np.full((n, width + 1), 256)
+        values[:, :width][spots < lengths[:, None]] = np.frombuffer(b"".join(words), dtype=np.uint8)
+        ids = np.append(self.byte_ids, -1)[values]  # the last column stands for "no neighbour"
         after = np.tile(np.minimum(np.arange(1, width + 2), width), (n, 1))
         before = np.tile(np.concatenate([[width], np.arange(width)]), (n, 1))
         # Node 1 is the root, nodes width to 2 * width - 1 are the leaves; a value is rank * width + position.
         tree = np.full((n, 2 * width), NO_PAIR)
-        first = self._rank(ids[:, :-1], ids[:, 1:])
+        first = self.byte_pairs[values[:, :-1], values[:, 1:]]
         tree[:, width:] = np.where(first < NO_PAIR, first * width + spots, NO_PAIR)
         level = width
         while level > 1:
@@ -152,7 +160,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", keep: list[str]
 
     def run(texts):
         vocabulary = _vocabulary(ranks.value)
-        ids = [vocabulary.encode(t or "") for t in texts]
+        ids = vocabulary.encode([t or "" for t in texts])
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         values = pa.array(np.concatenate(ids) if ids else np.empty(0, dtype=np.int32), pa.int32())
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), values)], names=["ids"])
@@ -167,6 +175,6 @@ def decoded(df: DataFrame, ids: Column, rank_file: str) -> Column:
     @F.pandas_udf("binary")
     def decode(column: pd.Series) -> pd.Series:
         vocabulary = _vocabulary(ranks.value)
-        return column.map(lambda row: None if row is None else vocabulary.decode(row.tolist()))
+        return column.map(lambda row: None if row is None else vocabulary.decode(row))
 
     return decode(ids)
