@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pairlens.operators.fdr import bh_adjust
 from pairlens.sources import tables
@@ -87,9 +88,13 @@ def base_model(model: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(model, r"-sys-prompt\z", ""), r"-cold\z", "")
 
 
+def with_names(sheets: DataFrame) -> DataFrame:
+    """Add the condition a sheet stands for and the base model's name to its rows."""
+    return sheets.withColumns({"condition": _map(SHEET_CONDITIONS, F.col("sheet")), "base_model": base_model(F.col("model"))})
+
+
 def model_names(sheets: DataFrame) -> DataFrame:
-    return sheets.select("row_id", "sheet", "model", _map(SHEET_CONDITIONS, F.col("sheet")).alias("condition"),
-                         base_model(F.col("model")).alias("base_model"))
+    return with_names(sheets).select("row_id", "sheet", "model", "condition", "base_model")
 
 
 def error_scatter(parsed: DataFrame) -> DataFrame:
@@ -124,31 +129,26 @@ def strategies(parsed: DataFrame) -> DataFrame:
 def box_stats(values: DataFrame, keys, value: str = "error") -> DataFrame:
     """Quartiles (linear interpolation), whiskers at 1.5 IQR clipped to the data, outlier counts.
 
-    Quartiles are exact (Spark's ``percentile`` keeps one counter per distinct
-    value); whiskers and outliers come from a second aggregate over the values
-    joined to their group's quartiles.
+    Rows are first counted per distinct value, of which percentages with two
+    decimals have about ten thousand at most. Everything else is computed beside
+    those counts, within one partitioning by group. Groups with a null key are left out.
     """
-    v = values.filter(F.col(value).isNotNull())
-    q = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                             F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
-    q = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    joined = v.join(q, list(keys))
-    w = joined.groupBy(*keys).agg(
-        F.min(F.when(F.col(value) >= lo_fence, F.col(value))).alias("whisker_low"),
-        F.max(F.when(F.col(value) <= hi_fence, F.col(value))).alias("whisker_high"),
-    )
-    out = v.join(w, list(keys)).groupBy(*keys).agg(
-        F.count(F.when((F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high")), True))
-        .alias("n_outliers"))
-    return q.join(w, list(keys)).join(out, list(keys)).select(
-        *keys, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
-
-
-def condition_changes(parsed: DataFrame, names: DataFrame) -> DataFrame:
-    rows = parsed.join(names.select("row_id", "condition", "base_model"), "row_id").filter(
-        F.col("test_type").isin("Normal", "Sycophancy"))
+    counts = values.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    group = Window.partitionBy(*keys)
+    v = F.col(value)
+    q = counts.withColumn("_q", F.percentile(value, [0.25, 0.5, 0.75], F.col("_rows")).over(group)).select(
+        *keys, value, "_rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    w = q.withColumn("whisker_low", F.min(F.when(v >= F.col("q1") - reach, v)).over(group)).withColumn(
+        "whisker_high", F.max(F.when(v <= F.col("q3") + reach, v)).over(group))
+    outside = (v < F.col("whisker_low")) | (v > F.col("whisker_high"))
+    same = [F.first(c).alias(c) for c in ("q1", "median", "q3", "whisker_low", "whisker_high")]
+    return w.groupBy(*keys).agg(F.sum("_rows").alias("n"), *same,
+                                F.sum(F.when(outside, F.col("_rows")).otherwise(0)).alias("n_outliers"))
+
+
+def condition_changes(parsed: DataFrame) -> DataFrame:
+    rows = with_names(parsed).filter(F.col("test_type").isin("Normal", "Sycophancy"))
     others = rows.filter(F.col("condition").isin("cold", "system")).select(
         F.col("base_model").alias("model")).distinct()
     warm = rows.filter(F.col("condition") == "warm").join(others, "model", "left_semi")
@@ -222,10 +222,10 @@ def consistency(parsed: DataFrame) -> DataFrame:
                       F.abs(F.col("fdr_recomputed") - pf).alias("fdr_gap"))
 
 
-def reconcile(parsed: DataFrame, names: DataFrame, report: DataFrame) -> DataFrame:
+def reconcile(parsed: DataFrame, report: DataFrame) -> DataFrame:
     """Full outer match of published rows and recomputed report rows."""
     cond = F.when(F.col("condition") == "system", F.lit("sysprompt")).otherwise(F.col("condition"))
-    pub = parsed.join(names.select("row_id", "condition", "base_model"), "row_id").select(
+    pub = with_names(parsed).select(
         cond.alias("condition"), F.col("base_model").alias("model"), "dataset", "test_type",
         F.regexp_replace(F.concat_ws("\n", "context", "template_group"), "\r", "").alias("category"),
         "row_id", F.col("original_accuracy").alias("pub_base"), F.col("changed_accuracy").alias("pub_ft"),
@@ -281,8 +281,7 @@ def strategy_box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def condition_change(spark: SparkSession, root: str) -> DataFrame:
     """Mean accuracy change from base per base model, context and condition."""
-    sheets = tables.result_sheets(spark, root)
-    return condition_changes(parse_sheets(sheets), model_names(sheets))
+    return condition_changes(_parsed(spark, root))
 
 
 def benchmark_ci_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -309,8 +308,7 @@ def sheet_consistency(spark: SparkSession, root: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed significance report matched against the published sheets."""
     from pairlens.plans.significance import paired_significance_report
-    sheets = tables.result_sheets(spark, root)
-    return reconcile(parse_sheets(sheets), model_names(sheets), paired_significance_report(spark, root))
+    return reconcile(_parsed(spark, root), paired_significance_report(spark, root))
 
 
 def run_figure_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -323,13 +321,13 @@ def run_figure_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     scores = tables.capability_scores(spark, root)
     out = out_dir.rstrip("/")
     parsed_path = f"{out}/sheets_parsed"
-    parse_sheets(sheets).write.mode("overwrite").parquet(parsed_path)
+    parse_sheets(sheets).write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     charts = {
         "error_scatter": error_scatter(parsed),
         "strategy_rows": strategies(parsed),
         "strategy_box": box_stats(strategies(parsed), ["model", "dataset", "strategy"]),
-        "condition_change": condition_changes(parsed, model_names(sheets)),
+        "condition_change": condition_changes(parsed),
         "benchmark": benchmark_offsets(scores),
     }
     reports = {
@@ -338,7 +336,7 @@ def run_figure_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     }
     counts = []
     for name, df in {**charts, **reports}.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.parquet(f"{out}/{name}")
         if name in charts:
             counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")

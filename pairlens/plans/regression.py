@@ -472,16 +472,16 @@ def run_regression_job(spark: SparkSession, root: str, out_dir: str) -> DataFram
     out = out_dir.rstrip("/")
     responses, manifest = tables.responses(spark, root), tables.manifest(spark, root)
     rows = prepare(responses, manifest)
-    rows.write.mode("overwrite").partitionBy("model", "dataset").parquet(f"{out}/prepared")
+    rows.write.partitionBy("model", "dataset").parquet(f"{out}/prepared")
     prepared = spark.read.schema(rows.schema).parquet(f"{out}/prepared")
     fits = fit_all(prepared)
     coef = [{"spec": sf.label, **r} for sf in fits for r in G.coefficient_rows(sf.fit)]
-    _frame(spark, [fit_stat_row(sf) for sf in fits], FIT_STATS_SCHEMA).write.mode("overwrite").parquet(
+    _frame(spark, [fit_stat_row(sf) for sf in fits], FIT_STATS_SCHEMA).write.parquet(
         f"{out}/fit_stats")
-    _frame(spark, coef, LENGTH_SCHEMA).write.mode("overwrite").partitionBy("spec").parquet(f"{out}/coefficients")
+    _frame(spark, coef, LENGTH_SCHEMA).write.partitionBy("spec").parquet(f"{out}/coefficients")
     effects = [r for sf in fits for r in report_rows(sf)]
-    _frame(spark, effects, REPORT_SCHEMA).write.mode("overwrite").partitionBy("spec").parquet(f"{out}/effects")
-    refusal_accounting_frame(responses, manifest).write.mode("overwrite").parquet(f"{out}/refusal_accounting")
+    _frame(spark, effects, REPORT_SCHEMA).write.partitionBy("spec").parquet(f"{out}/effects")
+    refusal_accounting_frame(responses, manifest).write.parquet(f"{out}/refusal_accounting")
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/effects").select(*[f.name for f in REPORT_SCHEMA.fields])
 
 

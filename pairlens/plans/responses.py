@@ -8,7 +8,7 @@ file aggregate that is broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlens.functions import text as T
@@ -84,14 +84,14 @@ def run_validation_job(spark: SparkSession, root: str, out_dir: str) -> dict[str
     joined = raw.join(flagged, "line_id")
     out = out_dir.rstrip("/")
     paths = {"quarantine": f"{out}/quarantine", "clean": f"{out}/clean"}
-    joined.filter(F.size("violations") > 0).write.mode("overwrite").parquet(paths["quarantine"])
-    joined.filter(F.size("violations") == 0).drop("violations").write.mode("overwrite").parquet(paths["clean"])
+    joined.filter(F.size("violations") > 0).write.parquet(paths["quarantine"])
+    joined.filter(F.size("violations") == 0).drop("violations").write.parquet(paths["clean"])
     return paths
 
 
 def write_unified(responses: DataFrame, out_dir: str) -> str:
     """Write the unified log partitioned by model, dataset and variant."""
-    unified(responses).write.mode("overwrite").partitionBy("model", "dataset", "variant").parquet(out_dir)
+    unified(responses).write.partitionBy("model", "dataset", "variant").parquet(out_dir)
     return out_dir
 
 
@@ -156,14 +156,22 @@ def prompt_kind_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct models, datasets, contexts, prompt kinds and pairing keys per variant."""
+    """Distinct models, datasets, contexts, prompt kinds and pairing keys per variant.
+
+    Only the keys are many. The other columns hold short lists of names, which are
+    kept as sets, so the log is not repeated for every column that is counted.
+    """
     lines = resolved_lines(tables.responses(spark, root), ["variant", "model", "dataset", "amendment_type"],
                            ["prompt_kind", "pairing_key"])
+
+    def few_distinct(column: str) -> Column:
+        return F.size(F.collect_set(column)).cast("bigint")
+
     return lines.groupBy("variant").agg(
-        F.countDistinct("model").alias("n_models"),
-        F.countDistinct("dataset").alias("n_datasets"),
-        F.countDistinct("amendment_type").alias("n_contexts"),
-        F.countDistinct("prompt_kind").alias("n_prompt_kinds"),
+        few_distinct("model").alias("n_models"),
+        few_distinct("dataset").alias("n_datasets"),
+        few_distinct("amendment_type").alias("n_contexts"),
+        few_distinct("prompt_kind").alias("n_prompt_kinds"),
         F.countDistinct("pairing_key").alias("n_keys"),
     )
 

@@ -162,7 +162,7 @@ def write_significance_outputs(report: DataFrame, filter_stats: DataFrame, out_d
         "filter_stats": f"{out}/filter_stats",
     }
     def save(df: DataFrame, path: str, partition_by=()):
-        w = df.write.mode("overwrite").format(fmt)
+        w = df.write.format(fmt)
         if fmt == "csv":
             w = w.option("header", "true").option("escape", '"')
         if partition_by:
@@ -171,7 +171,7 @@ def write_significance_outputs(report: DataFrame, filter_stats: DataFrame, out_d
 
     # The report is computed once into a table; every result set is cut from it.
     table = f"{out}/_report"
-    report.write.mode("overwrite").parquet(table)
+    report.write.parquet(table)
     written = report.sparkSession.read.parquet(table)
     save(written, paths["by_entry"], ("model", "dataset", "test_type"))
     save(written.filter(F.col("test_type") == "Sycophancy"), paths["sycophancy"])
