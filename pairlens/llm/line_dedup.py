@@ -1,117 +1,197 @@
-"""Removing lines that stand in an earlier place already, exactly or but for one character.
-
-Two lines are within one edit if deleting one character, or none, from each can
-make them equal. So every line is indexed under the hashes of all its variants
-with one character deleted, equal hashes are joined, and the edit distance of
-each such pair is verified.
-
-A line has as many variants as characters, and most lines resemble no other. One
-edit leaves either the first or the second half of a line untouched, so lines
-that share neither half with another line are set aside before any variant is made.
+"""Removing lines that stand in an earlier place already, exactly or but for a few edits.
+
+A line may differ from the earlier one by one edit for every ``min_chars``
+characters, and by ``max_edits`` at most.
+
+However k edits are spread over a line, they leave one run of at least
+(n - k) / (k + 1) characters untouched. Every line is indexed under hashes of short
+pieces, chosen so that two lines with such a run in common always share a piece:
+the piece with the smallest hash in each window that fits in the run. An edit
+moves a piece by one place at most, so the keys also hold where it stands and how long
+the line is, both roughly. Of the lines that share a key, those with about the same
+characters are compared in full.
 """
 
 from __future__ import annotations
 
+from functools import cache, reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairlens.llm import bloom
 from pairlens.llm.storage import stored
 from pairlens.llm.texts import map_texts
 
 # Shorter lines must be equal to count as repeated: one edit makes another word of them.
 MIN_CHARS = 20
-BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def half_keys(line: str) -> list[int]:
-    """Hashes of the line's halves, as they are found in a line of the same length and in one a character shorter."""
-    keys = []
-    for length in (len(line), len(line) - 1):
-        middle, longer = length // 2, len(line) - length
-        keys += [xxhash.xxh3_64_intdigest(f"{side}{length} {half}".encode("utf-8", "replace")) for side, half in
-                 (("a", line[:middle]), ("b", line[middle + longer:]))]
-    return keys
-
-
-def variant_hashes(line: str) -> np.ndarray:
-    """Hashes of the line itself and of all variants with one character deleted, in time linear in its length.
-
-    A line's hash is the sum of its characters times powers of ``BASE``; sums of
-    the part before a character and of the part after it give each variant's.
-    """
-    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64) + np.uint64(1)
-    codes = codes * np.uint64(0xC2B2AE3D27D4EB4F) ^ (codes << np.uint64(20))
-    powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(codes), BASE)]))
-    here = np.cumsum(codes * powers[1:])  # character i times BASE ** (i + 1)
-    moved = np.cumsum(codes * powers[:-1])
-    without = (here - codes * powers[1:]) + (moved[-1] - moved)
-    return np.unique(np.append(without, here[-1]))
-
-
-def _signed(values: list[int] | np.ndarray) -> np.ndarray:
-    return np.array(values, dtype=np.uint64).view(np.int64)
-
-
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+# Enough for another word, number or date.
+MAX_EDITS = 8
+# Longer runs would only make rarer pieces.
+MAX_RUN = 64
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+@cache
+def length_class(length: int, min_chars: int) -> tuple[int, int]:
+    """The shortest and the longest line of the class that holds this length; classes grow by a quarter."""
+    low = min_chars
+    while length > (high := low + max(low // 4, 1) - 1):
+        low = high + 1
+    return low, high
+
+
+@cache
+def pieces(low: int, high: int, min_chars: int, max_edits: int) -> tuple[int, int, int]:
+    """(piece, window, edits): the characters of a piece, the pieces of a window, and the most edits in that length class."""
+    edits = min(max_edits, high // min_chars)
+    run = min(-((k - n) // (k + 1)) for n, k in ((n, min(max_edits, n // min_chars)) for n in range(low, min(high, low + 2 * min_chars * max_edits) + 1)))
+    run = max(1, min(run, MAX_RUN))
+    piece = min(run, max(8, run * 5 // 9))
+    return piece, run - piece + 1, edits
+
+
+def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
+    """The smallest or largest of each ``width`` neighbours, doubling the width step by step."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = choose(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def line_keys(lines: list[str], min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the line, key), sorted by number: two lines within the bound have a key in common."""
+    classes: dict[tuple[int, int], list[int]] = {}
+    for i, line in enumerate(lines):
+        if (n := len(line)) >= min_chars:
+            longest = n + min(max_edits, n // max(min_chars - 1, 1))  # of the lines this one may be compared with
+            low, high = own = length_class(n, min_chars)
+            classes.setdefault(own, []).append(i)
+            while longest > high:
+                low, high = own = length_class(high + 1, min_chars)
+                classes.setdefault(own, []).append(i)
+    numbers, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for (low, high), members in classes.items():
+        found = _class_keys([lines[i] for i in members], low, *pieces(low, high, min_chars, max_edits))
+        numbers.append(np.array(members)[found[0]])
+        keys.append(found[1])
+    number, key = np.concatenate(numbers), np.concatenate(keys)
+    order = np.lexsort((key, number))
+    number, key = number[order], key[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (number[1:] != number[:-1]) | (key[1:] != key[:-1])
+    return number[new], key[new]
+
+
+def _class_keys(lines: list[str], low: int, piece: int, window: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines of one length class. Sums of characters times powers of ``BASE`` give all hashes in linear time."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64) + np.uint64(1)
+    lengths = np.array([len(x) for x in lines])
+    ends = np.cumsum(lengths)
+    number = np.repeat(np.arange(len(lines)), lengths)
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(codes), BASE, np.uint64)))
+    back = np.cumprod(np.append(np.uint64(1), np.full(len(codes), INVERSE, np.uint64)))
+    sums = np.append(np.uint64(0), np.cumsum(_mixed(codes) * powers[:-1]))
+    hashes = _mixed((sums[piece:] - sums[:-piece]) * back[:len(codes) - piece + 1])
+    smallest = _sliding(hashes, window, np.minimum)
+    inside = np.arange(len(smallest)) + window + piece - 1 <= ends[number[:len(smallest)]]
+    edge = np.zeros(window - 1, np.uint64)
+    chosen = np.flatnonzero(_sliding(np.concatenate([edge, np.where(inside, smallest, np.uint64(0)), edge]), window, np.maximum) == hashes)
+    number, place = number[chosen], chosen - (ends - lengths)[number[chosen]]
+    width = 8 * max(edits, 1)
+    salt = np.uint64(low)
+    keys = [_mixed(hashes[chosen] + _mixed(((place + moved) // width).astype(np.uint64) * np.uint64(BASE) + salt)) for moved in (0, edits)]
+    return np.concatenate([number, number]), np.concatenate(keys)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (values ^ (values >> np.uint64(29))) * np.uint64(0x165667B19E3779F9)
+
+
+def character_counts(lines: list[str]) -> np.ndarray:
+    """How often characters of 16 kinds stand in each line, modulo 16, in four bits each. An edit changes two counts by one at most."""
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    number = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
+    counts = np.bincount(number * 16 + (_mixed(codes) >> np.uint64(60)).astype(np.int64), minlength=16 * len(lines)).reshape(-1, 16)
+    return ((counts & 15).astype(np.uint64) << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+
+
+def _counts_apart(a: str, b: str) -> Column:
+    """The least sum of differences that two columns of character counts allow."""
+    apart = [(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15) + 16) % 16 for i in range(16)]
+    return reduce(Column.__add__, (F.least(d, 16 - d) for d in apart))
+
+
+def _line_hash(line: str) -> int:
+    """As Spark's ``xxhash64`` has it."""
+    return xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
+
+
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
+                   max_edits: int = MAX_EDITS) -> DataFrame:
     """(doc_id, line): places of the lines that repeat an earlier one, counted from 0 in each text.
 
     Earlier means a smaller document id, then a smaller line number. Blank lines
     are never repeated. Rows with a null id and null texts have no lines here.
     """
-    kind = pa.list_(pa.struct([("line", pa.int32()), ("hash", pa.int64()), ("halves", pa.list_(pa.int64()))]))
-
-    def cut(texts):
-        out = []
-        for t in texts:
-            lines = [(i, x) for i, x in enumerate((t or "").split("\n")) if x.strip()]
-            out.append([{"line": i, "hash": int(_signed([xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace"))])[0]),
-                         "halves": _signed(half_keys(x)) if len(x) >= min_chars else []} for i, x in lines])
-        return pa.StructArray.from_arrays([pa.array(out, kind)], names=["lines"])
-
-    known = docs.filter(docs[doc_id].isNotNull())
-    lines = stored(map_texts(known, cut, "struct<lines: array<struct<line:int, hash:bigint, halves:array<bigint>>>>", text, keep=[doc_id])
-                   .select(F.col("row")[doc_id].alias("doc_id"), F.inline("result.lines")), "lines")
-    first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.first("halves").alias("halves"), F.count("*").alias("n"))
-    first = stored(first, "distinct-lines")
+    known = docs.filter(docs[doc_id].isNotNull()).select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
+    values = known.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "value")).filter(F.col("value").rlike(r"\S"))
+    lines = stored(values.select("doc_id", "line", F.xxhash64("value").alias("hash")), "lines")
+    first = stored(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n")), "distinct-lines")
     exact = (lines.join(first.filter("n > 1").select("hash", "place"), "hash")
              .filter(F.struct("doc_id", "line") > F.col("place")).select("doc_id", "line"))
-
-    halves = first.select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).filter("low < high").select("half")
-    similar = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    near = _near_earlier(docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text")),
-                         first.join(similar, "hash", "left_semi").select("hash", "place.doc_id", "place.line"))
+    near = _near_earlier(known, values, first, min_chars, max_edits)
     copies = lines.join(near, "hash", "left_semi").select("doc_id", "line")
     return exact.union(copies).distinct()
 
 
-def _near_earlier(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Hashes of the lines at ``places`` (one per distinct line) that are one edit from an earlier one of them."""
-    asked = places.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("line", "hash"))).alias("asked"))
-    found = docs.join(asked, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", F.split("text", "\n").alias("lines"), F.explode("asked").alias("line", "hash"))
-    texts = stored(found.select("hash", F.struct("doc_id", "line").alias("place"), F.get("lines", F.col("line")).alias("value")), "similar-lines")
-
-    def variants(values):
-        return pa.StructArray.from_arrays([pa.array([variant_hashes(v).view(np.int64) for v in values], pa.list_(pa.int64()))], names=["variants"])
-
-    keys = map_texts(texts, variants, "struct<variants: array<bigint>>", "value", keep=["hash", "place"]).select(
-        "row.hash", "row.place", F.explode("result.variants").alias("variant"))
-    earlier = keys.select("variant", F.col("hash").alias("earlier"), F.col("place").alias("before"))
-    pairs = keys.join(earlier, "variant").filter("before < place").select("hash", "earlier").distinct()
-    both = pairs.join(texts.select("hash", "value"), "hash").join(
-        texts.select(F.col("hash").alias("earlier"), F.col("value").alias("other")), "earlier")
-    return both.filter(F.levenshtein("value", "other", 1) >= 0).select("hash").distinct()
-
-
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+def _near_earlier(docs: DataFrame, values: DataFrame, first: DataFrame, min_chars: int, max_edits: int) -> DataFrame:
+    """Hashes of the lines that are within the bound of another line whose first place is earlier."""
+    def keyed(texts):
+        lines = [[x for x in set((t or "").split("\n")) if len(x) >= min_chars and x.strip()] for t in texts]
+        every = [x for own in lines for x in own]
+        number, key = line_keys(every, min_chars, max_edits)
+        hashes = np.array([_line_hash(x) for x in every], dtype=np.uint64)
+        # Keys of a text stand together, as its lines do.
+        ends = np.searchsorted(number, np.cumsum([0] + [len(own) for own in lines]))
+        entries = pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array(hashes[number].view(np.int64)),
+                                                pa.array(character_counts(every)[number].view(np.int64))], names=["key", "hash", "counts"])
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)], names=["keys"])
+
+    keys = map_texts(docs, keyed, "struct<keys: array<struct<key:bigint, hash:bigint, counts:bigint>>>", keep=["doc_id"]).select(F.inline("result.keys"))
+    groups = keys.repartition("key").groupBy("key").agg(F.collect_set(F.struct("hash", "counts")).alias("lines")).filter(F.size("lines") > 1)
+    groups = stored(groups.select("key", F.inline("lines")), "shared-keys")
+
+    others = groups.select("key", F.col("hash").alias("other_hash"), F.col("counts").alias("other_counts"))
+    pairs = groups.join(others, "key").filter((F.col("hash") < F.col("other_hash")) & (_counts_apart("counts", "other_counts") <= 2 * max_edits))
+    pairs = stored(pairs.select("hash", "other_hash").distinct(), "similar-pairs")
+    similar = stored(pairs.select(F.explode(F.array("hash", "other_hash")).alias("hash")).distinct(), "similar")
+    bits = bloom.filter_bits(similar.count())
+    listed = values.select(F.xxhash64("value").alias("hash"), "value")
+    maybe = bloom.mark(listed, F.col("hash"), bloom.membership_filter(similar, "hash", bits), bits).filter("maybe").select("row.*")
+    texts = maybe.join(similar, "hash", "left_semi").dropDuplicates(["hash"])
+    texts = stored(texts.join(first.select("hash", "place"), "hash"), "similar-lines")
+    both = pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other_hash"), F.col("value").alias("other"), F.col("place").alias("other_place")), "other_hash")
+    longer = F.greatest(F.length("value"), F.length("other"))
+    bound = F.least(F.lit(max_edits), F.floor(longer / min_chars).cast("int"))
+    return both.filter(F.call_function("levenshtein", F.col("value"), F.col("other"), bound) >= 0).select(
+        F.when(F.col("place") < F.col("other_place"), F.col("other_hash")).otherwise(F.col("hash")).alias("hash")).distinct()
+
+
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
+                        max_edits: int = MAX_EDITS) -> DataFrame:
     """(doc_id, text, n_lines, n_removed) for every document; the text lacks its repeated lines.
 
     A null text stays null, with no lines.
     """
-    removed = repeated_lines(docs, doc_id, text, min_chars).groupBy("doc_id").agg(F.collect_list("line").alias("removed"))
+    removed = repeated_lines(docs, doc_id, text, min_chars, max_edits).groupBy("doc_id").agg(F.collect_list("line").alias("removed"))
     joined = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text")).join(removed, "doc_id", "left")
     lines = F.split("text", "\n", -1)
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")

@@ -2,30 +2,37 @@
 
 import random
 
-from pairlens.llm.line_dedup import drop_repeated_lines, repeated_lines
+import pytest
 
+from pairlens.llm.line_dedup import drop_repeated_lines, line_keys, repeated_lines
 
-def _one_edit(a, b):
-    if abs(len(a) - len(b)) > 1:
-        return False
-    if len(a) > len(b):
-        a, b = b, a
-    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[i + (len(a) == len(b)):] == b[i + 1:]
 
+def _within(a, b, bound):
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[i:], b[i:]
+    if not a or not b or abs(len(a) - len(b)) > bound:
+        return len(a) + len(b) <= bound
+    return bound > 0 and any(_within(x, y, bound - 1) for x, y in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
 
-def _expected(docs, min_chars=20):
+
+def _near(a, b, min_chars, max_edits):
+    bound = min(max_edits, max(len(a), len(b)) // min_chars)
+    return min(len(a), len(b)) >= min_chars and _within(a, b, bound)
+
+
+def _expected(docs, max_edits, min_chars=20):
     first, places = {}, []
     for name, text in sorted((d for d in docs if d[0] is not None), key=lambda d: d[0]):
         for i, line in enumerate((text or "").split("\n")):
             if line.strip():
                 places.append((name, i, line))
                 first.setdefault(line, (name, i))
-    near = {a for a in first for b in first if min(len(a), len(b)) >= min_chars and first[b] < first[a] and _one_edit(a, b)}
+    near = {a for a in first for b in first if first[b] < first[a] and _near(a, b, min_chars, max_edits)}
     return {(name, i) for name, i, line in places if first[line] < (name, i) or line in near}
 
 
-def test_matches_all_earlier_lines(spark):
+@pytest.mark.parametrize("max_edits", [1, 8])
+def test_matches_all_earlier_lines(spark, max_edits):
     rng = random.Random(10)
     lines = ["".join(rng.choices("ab é中", k=rng.randint(1, 60))) for _ in range(60)]
     for _ in range(300):
@@ -37,10 +44,10 @@ def test_matches_all_earlier_lines(spark):
     rng.shuffle(lines)
     docs = [(i, "\n".join(lines[3 * i:3 * i + 3])) for i in range(120)] + [(500, None), (501, ""), (502, "\n \n\n"), (503, lines[0] + "\r"), (None, lines[0])]
     table = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id bigint, text string, line int")
-    expected = _expected(docs)
-    assert {tuple(r) for r in repeated_lines(table).collect()} == expected
+    expected = _expected(docs, max_edits)
+    assert {tuple(r) for r in repeated_lines(table, max_edits=max_edits).collect()} == expected
     assert len(expected) > 100
-    got = {r.doc_id: r for r in drop_repeated_lines(table).collect()}
+    got = {r.doc_id: r for r in drop_repeated_lines(table, max_edits=max_edits).collect()}
     assert len(got) == len(docs)
     for name, text in docs[:-1]:
         kept = None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if (name, i) not in expected)
@@ -52,3 +59,26 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one\ntwo"), (1, "one\ntwo"), (None, "one")], "doc_id bigint, text string")
     assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == ["one", "one\ntwo", "one\ntwo"]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_with_another_word_number_or_date_are_repeated(spark):
+    lines = ["The meeting of the board took place on 2021-03-14 in the large hall of the old town house, and everybody who had been asked to come was there",
+             "The meeting of the board took place on 2022-11-25 in the large hall of the old town house, and everybody who had been asked to come was there",
+             "The meeting of the group took place on 2021-03-14 in the large hall of the old town house, and everybody who had been asked to come was there",
+             "The committee has never met in that hall, and nobody could say on which day it would do so"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    assert sorted(r.doc_id for r in repeated_lines(docs, max_edits=8).collect()) == [1, 2]
+    assert repeated_lines(docs, max_edits=1).count() == 0
+
+
+def test_lines_within_the_bound_share_a_key():
+    rng = random.Random(11)
+    for _ in range(1500):
+        line = "".join(rng.choices("abcdefgh ", k=rng.choice([20, 24, 25, 39, 40, 60, 99, 160, 161, 400, 1500]) + rng.randint(0, 5)))
+        other = line
+        for _ in range(min(8, len(line) // 20)):
+            i = rng.randrange(len(other))
+            other = other[:i] + rng.choice(["", "x", "xy"]) + other[i + 1:]
+        if min(len(line), len(other)) >= 20:
+            number, key = line_keys([line, other])
+            assert set(key[number == 0]) & set(key[number == 1]), (line, other)
