@@ -54,7 +54,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of every document, counted by kind, with digests of where it stands.
 
-    ``spans`` also lists the words beside it that disclose it (kind ``word``).
+    ``spans`` also lists all places of words that disclose some (kind ``word``).
     """
     found = sanitise.findings(read_table(spark, root, "documents"))
     base = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -99,7 +99,7 @@ def quality_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the lines that an earlier place holds already, exactly or but for one character."""
+    """Every document without the lines that an earlier place holds already, exactly or but for a few edits."""
     return line_dedup.drop_repeated_lines(read_table(spark, root, "documents"))
 
 

@@ -2,22 +2,26 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Removing those is not always enough: a name or nickname that the corpus shows
-next to one address and hardly anywhere else still points to it. So co-occurrence
-counts over the whole corpus estimate how much of an item's information content a
-word beside it reveals:
+in the documents of one address and hardly anywhere else still points to it. So
+co-occurrence counts over the whole corpus estimate how much of an item's
+information content a word in the same document reveals:
 
     disclosure(word, item) = PMI(word; item) / IC(item)
-                           = log(N * both / (item * word)) / log(N / item)
+                           = log(N * both / (item * (word + SMOOTHING))) / log(N / item)
 
-with document counts for the word, the item, both together and all. A value of 1
-means the word appears only with that item. Words above one threshold are
-generalised to a class, words above a higher one are removed.
+with document counts for the word, the item, both together and all. A value near 1
+means the word appears only with that item. Smoothing stands for documents not seen
+that hold the word alone, so one shared document is weaker evidence than many.
+Words above one threshold are generalised to a class, words above a higher one are
+removed, wherever they stand in the corpus.
 
 Everything here is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +39,13 @@ PATTERNS = {
 }
 PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9]?)"
 IP_IN_RANGE = rf"^{PART}\.{PART}\.{PART}\.{PART}$"
-WORD = r"[\p{L}\p{N}]++"
+LETTER = r"[\p{L}\p{N}]"
+BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
 
-SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
-CONTEXT_CHARS = 40
+SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 # Matches that are located in one run; a text's runs are then put one after the other.
 RUN_MATCHES = 200
-MIN_DOCUMENTS = 3
+SMOOTHING = 2.0
 GENERALISE = 0.8
 REMOVE = 0.95
 
@@ -57,30 +61,24 @@ def _is_valid(kind: str, match: Column) -> Column:
     return match.isNotNull()
 
 
-def personal_data(text: Column, context: int = CONTEXT_CHARS) -> Column:
-    """Valid matches of every kind, as an array of (kind, start, end, value, before, after) in the order of ``PATTERNS``.
+def personal_data(text: Column) -> Column:
+    """Valid matches of every kind, as an array of (kind, start, end, value) in the order of ``PATTERNS``.
 
-    Positions count code points; ``end`` is exclusive. ``before`` and ``after``
-    hold the whole words within ``context`` characters. Null counts as empty.
+    Positions count code points; ``end`` is exclusive. Null counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
-    return F.concat(*(_located(text, kind, context) for kind in PATTERNS))
+    return F.concat(*(_located(text, kind, F.lit(pattern)) for kind, pattern in PATTERNS.items()))
 
 
-def _located(text: Column, kind: str, context: int) -> Column:
+def _located(text: Column, kind: str, pattern: Column) -> Column:
     """Splitting a text at its matches gives what lies between them; the lengths of both add up to positions."""
-    between, matches = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 0)
-    parts = F.arrays_zip(between.alias("gap"), matches.alias("match"), F.slice(between, 2, F.greatest(F.size(between), F.lit(1))).alias("next"))
+    between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, 0)
+    parts = F.arrays_zip(between.alias("gap"), matches.alias("match"))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        before, after = F.right(part["gap"], F.lit(context)), F.left(part["next"], F.lit(context))
-        # A word cut by the edge of the context is left out.
-        before = F.when(F.length(part["gap"]) > context, F.regexp_replace(before, f"^{WORD}", "")).otherwise(before)
-        after = F.when(F.length(part["next"]) > context, F.regexp_replace(after, f"{WORD}$", "")).otherwise(after)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["match"].alias("value"),
-                        before.alias("before"), after.alias("after"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), part["match"].alias("value"))
         return F.struct(end.alias("at"), F.when(_is_valid(kind, part["match"]), F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
@@ -101,51 +99,45 @@ def _located(text: Column, kind: str, context: int) -> Column:
     return F.when(F.size(matches) > 0, found).otherwise(nothing)
 
 
-def _words(text: Column, start: Column) -> Column:
-    """The words of a short string as an array of (start, end, word); ``start`` is the string's own position."""
-    parts = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), F.regexp_extract_all(text, F.lit(WORD), 0).alias("word"))
-
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["word"]), F.lit(0))
-        word = F.struct(begin.alias("start"), end.alias("end"), F.lower(part["word"]).alias("word"))
-        return F.struct(end.alias("at"), F.when(end > begin, F.array_append(state["words"], word)).otherwise(state["words"]).alias("words"))
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(text, BETWEEN_WORDS), F.lower)), "")
 
-    nothing = F.array().cast("array<struct<start:int,end:int,word:string>>")
-    return F.aggregate(parts, F.struct(start.alias("at"), nothing.alias("words")), step, lambda state: state["words"])
 
+def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, spans) for every document: what the patterns find in its text."""
+    return docs.select(docs[doc_id].alias("doc_id"), personal_data(docs[text].cast("string")).alias("spans"))
 
-def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", context: int = CONTEXT_CHARS) -> DataFrame:
-    """(doc_id, spans) for every document, stored: what the patterns find in its text."""
-    return stored(docs.select(docs[doc_id].alias("doc_id"), personal_data(docs[text].cast("string"), context).alias("spans")), "personal-data")
 
+def disclosing_words(docs: DataFrame, text: str = "text", smoothing: float = SMOOTHING,
+                     generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
+    """(word, kind): words in lower case that disclose an item of personal data, stored; ``kind`` is ``generalise`` or ``remove``.
 
-def revealing_words(docs: DataFrame, found: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS,
-                    generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
-    """(doc_id, words): positions of words beside personal data that disclose it, as (kind, start, end), stored.
-
-    ``kind`` is ``generalise`` or ``remove``. A word counts as evidence once it
-    stands beside the same item in ``min_documents`` documents. Documents without
-    personal data are never touched. Rows with a null id take no part.
+    Every row counts as a document, and all of its words outside personal data are
+    judged with all of its items.
     """
-    items = found.filter("doc_id IS NOT NULL").select("doc_id", "spans", F.explode("spans").alias("item"))
-    value = F.when(F.col("item.kind") == "email", F.lower("item.value")).otherwise(F.regexp_replace("item.value", "[^0-9.]", ""))
-    beside = F.concat(_words(F.col("item.before"), F.col("item.start") - F.length("item.before")),
-                      _words(F.coalesce("item.after", F.lit("")), F.col("item.end")))
-    near = items.select("doc_id", "spans", value.alias("item"), F.explode(beside).alias("w")).filter(
-        ~F.exists("spans", lambda s: (s["start"] < F.col("w.end")) & (F.col("w.start") < s["end"]))
-    ).select("doc_id", "item", "w.start", "w.end", "w.word")
-
-    both = stored(near.groupBy("item", "word").agg(F.count_distinct("doc_id").alias("n_both")).filter(F.col("n_both") >= min_documents), "word-pairs")
-    per_item = items.select("doc_id", value.alias("item")).groupBy("item").agg(F.count_distinct("doc_id").alias("n_item"))
-    per_word = _document_counts(docs, text, both.select("word").distinct())
-    n = found.count()
-    disclosure = (F.log(n * F.col("n_both") / (F.col("n_item") * F.col("n_word"))) / F.log(n / F.col("n_item")))
+    n = docs.count()
+    value = docs[text].cast("string")
+    found = docs.select(value.alias("text"), personal_data(value).alias("spans")).filter(F.size("spans") > 0)
+    item = F.transform("spans", lambda s: F.when(s["kind"] == "email", F.lower(s["value"])).otherwise(F.regexp_replace(s["value"], "[^0-9.]", "")))
+    outside = _replaced(F.col("text"), F.transform("spans", _place), lambda span, first: F.lit(" "))
+    found = stored(found.select(F.monotonically_increasing_id().alias("row"), F.array_distinct(item).alias("items"), _words(outside).alias("words")), "personal-data")
+
+    items = found.select("row", F.explode("items").alias("item"))
+    per_item = stored(items.groupBy("item").agg(F.count("*").alias("n_item")).filter(F.col("n_item") < n), "items")
+    words = found.select("row", F.explode("words").alias("word"))
+
+    def reach(n_item: Column) -> Column:
+        """A word in more documents cannot disclose the item, even if it stands in all of the item's."""
+        return n_item * F.pow(n / n_item, F.lit(1 - generalise)) * (1 + 1e-9) - smoothing
+
+    most = F.lit(per_item.agg(F.max("n_item")).first()[0] or 1)
+    per_word = _document_counts(docs, text, words.select("word").distinct()).filter(F.col("n_word") <= reach(most))
+    both = (words.join(per_word, "word").join(items.join(per_item, "item"), "row").filter(F.col("n_word") <= reach(F.col("n_item")))
+            .groupBy("item", "word", "n_item", "n_word").agg(F.count("*").alias("n_both")))
+    disclosure = F.log(n * F.col("n_both") / (F.col("n_item") * (F.col("n_word") + smoothing))) / F.log(n / F.col("n_item"))
     kinds = F.when(disclosure >= remove, "remove").when(disclosure >= generalise, "generalise")
-    telling = (both.join(per_item, "item").join(per_word, "word").filter(F.col("n_item") < n)
-               .select("item", "word", kinds.alias("kind")).filter("kind IS NOT NULL"))
-    return stored(near.join(telling, ["item", "word"]).groupBy("doc_id", "start", "end").agg(F.max("kind").alias("kind"))
-                  .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("kind", "start", "end"))).alias("words")), "revealing-words")
+    return stored(both.select("word", kinds.alias("kind")).filter("kind IS NOT NULL").groupBy("word").agg(F.max("kind").alias("kind")), "disclosing-words")
 
 
 def _document_counts(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
@@ -155,16 +147,40 @@ def _document_counts(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
     """
     words = stored(words, "words")
     bits = bloom.filter_bits(words.count())
-    every = docs.select(F.explode(F.array_distinct(F.split(F.lower(docs[text]), r"[^\p{L}\p{N}]++"))).alias("word"))
+    every = docs.select(F.explode(_words(docs[text].cast("string"))).alias("word"))
     maybe = bloom.mark(every, F.col("word"), bloom.membership_filter(words, "word", bits), bits).filter("maybe").select("row.word")
     return maybe.groupBy("word").agg(F.count("*").alias("n_word")).join(words, "word", "left_semi")
 
 
+def _with_findings(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(row, spans, words): every document, its personal data, and all places of disclosing words outside of it."""
+    telling = disclosing_words(docs, text)
+    value = docs[text].cast("string")
+    # Rows that share a key also share their words, which are to be replaced wherever they stand.
+    keyed = docs.select(F.struct("*").alias("row"), value.alias("text"), F.xxhash64(docs[doc_id], value).alias("key"))
+    bits = bloom.filter_bits(telling.count())
+    every = keyed.select("key", F.explode(F.array_distinct(F.split("text", BETWEEN_WORDS))).alias("written"))
+    maybe = bloom.mark(every, F.lower("written"), bloom.membership_filter(telling, "word", bits), bits).filter("maybe").select("row.*")
+    listed = maybe.withColumn("word", F.lower("written")).join(telling, "word").groupBy("key").agg(
+        *(F.collect_set(F.when(F.col("kind") == kind, F.col("written"))).alias(kind) for kind in ("remove", "generalise")))
+    listed = stored(listed, "listed-words")
+    near, rest = bloom.split(keyed, "key", listed.select("key"))
+    spans = personal_data(F.col("text")).alias("spans")
+
+    def places(kind: str) -> Column:
+        pattern = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join(kind, "|"), F.lit(f")(?!{LETTER})"))
+        return F.when(F.size(kind) > 0, _located(F.col("text"), kind, pattern)).otherwise(F.array().cast(SPANS))
+
+    near = near.join(listed, "key", "left").select("row", spans, F.concat(places("remove"), places("generalise")).alias("words"))
+    apart = F.filter("words", lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return near.withColumn("words", apart).unionByName(rest.select("row", spans, F.array().cast(SPANS).alias("words")))
+
+
 def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, spans, words) for every document: personal data, and the words beside it that disclose it."""
-    found = find(docs, doc_id, text)
-    words = revealing_words(docs, found, text)
-    return found.join(words, "doc_id", "left").select("doc_id", "spans", "words")
+    """(doc_id, spans, words) for every document: personal data, and the words that disclose some, here or elsewhere."""
+    return _with_findings(docs, doc_id, text).select(
+        F.col("row")[doc_id].alias("doc_id"), "spans",
+        F.transform("words", lambda w: F.struct(w["kind"].alias("kind"), w["start"].alias("start"), w["end"].alias("end"))).alias("words"))
 
 
 def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,38 +190,30 @@ def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     disclosing word is removed, or generalised to ``[NAME]`` if it has an initial
     capital, ``[NUMBER]`` if it starts with a digit and ``[WORD]`` otherwise. A null text stays null.
     """
-    found = find(docs, doc_id, text)
-    words = revealing_words(docs, found, text).withColumnRenamed("doc_id", doc_id)
-    near, rest = bloom.split(docs, doc_id, words)
-    listed = near.select(F.struct("*").alias("row"), near[doc_id].alias("id")).join(words.withColumnRenamed(doc_id, "id"), "id", "left")
-    plain = rest.select(F.struct("*").alias("row"), F.lit(None).alias("words"))
-
-    def clean(df: DataFrame) -> DataFrame:
-        return df.select(F.col("row").withField(text, _rewritten(F.col("row")[text], F.col("words"))).alias("row")).select("row.*")
-
-    return clean(listed).unionByName(clean(plain))
+    def label(span: Column, first: Column) -> Column:
+        return (F.when(span["kind"] == "remove", "")
+                .when(span["kind"] == "generalise", F.when(first.rlike(r"\p{Lu}"), "[NAME]").when(first.rlike(r"\p{N}"), "[NUMBER]").otherwise("[WORD]"))
+                .otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
 
+    spans = F.transform(F.concat("spans", F.coalesce("words", F.array().cast(SPANS))), _place)
+    clean = _replaced(F.col("row")[text], spans, label)
+    return _with_findings(docs, doc_id, text).select(F.col("row").withField(text, clean).alias("row")).select("row.*")
 
-def _rewritten(text: Column, words: Column) -> Column:
-    nothing = F.array().cast("array<struct<start:int,end:int,kind:string>>")
 
-    def as_span(s: Column) -> Column:
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))
+def _place(span: Column) -> Column:
+    return F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"))
 
-    spans = F.transform(personal_data(text, 0), as_span)
-    spans = F.concat(spans, F.coalesce(F.transform(words.cast("array<struct<kind:string,start:int,end:int>>"), as_span), nothing))
 
+def _replaced(text: Column, spans: Column, label: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``label(span, first character)`` in place of every (start, end, kind)."""
     def step(state: Column, span: Column) -> Column:
         """Move what stands before the span to ``done`` and put a label for it; overlapping spans share one label."""
         gap = F.greatest(span["start"] - state["at"], F.lit(0))
         end = F.greatest(span["end"], state["at"])
         first = F.substring(state["rest"], gap + 1, F.lit(1))
-        label = (F.when(span["kind"] == "remove", "")
-                 .when(span["kind"] == "generalise", F.when(first.rlike(r"\p{Lu}"), "[NAME]").when(first.rlike(r"\p{N}"), "[NUMBER]").otherwise("[WORD]"))
-                 .otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
         fresh = span["start"] >= state["at"]
         return F.struct(end.alias("at"), F.substr(state["rest"], end - state["at"] + 1).alias("rest"),
-                        F.concat(state["done"], F.left(state["rest"], gap), F.when(fresh, label).otherwise("")).alias("done"))
+                        F.concat(state["done"], F.left(state["rest"], gap), F.when(fresh, label(span, first)).otherwise("")).alias("done"))
 
     begin = F.struct(F.lit(0).alias("at"), text.alias("rest"), F.lit("").alias("done"))
     changed = F.aggregate(F.array_sort(spans), begin, step, lambda s: F.concat(s["done"], s["rest"]))

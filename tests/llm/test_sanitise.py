@@ -64,6 +64,19 @@ def test_data_and_disclosing_words_are_replaced(spark):
     assert got[68] == "Call [PHONE], card [CARD] or [IP]."
 
 
+def test_a_name_far_from_the_only_mention_of_an_address_is_replaced_everywhere(spark):
+    filler = "we met some other people and talked about the weather. " * 5
+    texts = [f"Zorbax said: {filler} write to only.once@mail.example", "I saw ZORBAX, or was it zorbaxes?"]
+    texts += [f"{filler} said i saw or was it write to" for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    assert got[0] == f"[NAME] said: {filler} write to [EMAIL]"
+    assert got[1] == "I saw [NAME], or was it zorbaxes?"
+    assert got[2] == texts[2]
+    words = {r.doc_id: [(w.start, w.end) for w in r.words] for r in findings(docs).filter("doc_id < 3").collect()}
+    assert words == {0: [(0, 6)], 1: [(6, 12)], 2: []}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a@b.co"), (1, "a@b.co"), (None, "a@b.co")]])
 def test_repeated_rows_null_ids_and_empty_tables(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
