@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairlens.llm.skew import join_groups
 from pairlens.llm.storage import stored
 
 
@@ -16,12 +17,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     re-linked to the smallest node next to it. The number of links never grows
     and a chain halves in length each time, so few passes are needed. Each pass
     is written to the shared folder; nothing but an emptiness test reaches the
-    driver. Minima are combined before each shuffle, so hubs do no harm.
+    driver. Minima are combined before each shuffle, and the links of a hub stay
+    where they are when they are given its minimum.
     """
     links = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                    .filter("high > low").distinct(), "links")
     while not _is_settled(links):
-        links = stored(_relink_smaller(_relink_larger(links)), "links")
+        links = stored(_relink_larger(links), "links")
+        links = stored(_relink_smaller(links), "links")
     roots = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return links.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
@@ -29,14 +32,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 def _relink_larger(links: DataFrame) -> DataFrame:
     both = links.select(F.col("high").alias("node"), F.col("low").alias("next")).unionByName(
         links.select(F.col("low").alias("node"), F.col("high").alias("next")))
-    smallest = both.groupBy("node").agg(F.min("next").alias("least")).select("node", F.least("node", "least").alias("least"))
-    return (both.filter("next > node").join(smallest, "node")
+    smallest = both.groupBy("node").agg(F.min("next").alias("least"), F.count("*").alias("size")).select("node", F.least("node", "least").alias("least"), "size")
+    return (join_groups(both.filter("next > node"), smallest, "node", "size", 2 * links.count())
             .select(F.col("next").alias("high"), F.col("least").alias("low")).distinct())
 
 
 def _relink_smaller(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved = links.join(smallest, "high").filter("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    smallest = links.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("size"))
+    moved = join_groups(links, smallest, "high", "size", links.count()).filter("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.unionByName(smallest.select("high", F.col("least").alias("low"))).distinct()
 
 

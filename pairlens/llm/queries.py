@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairlens.llm import (byte_bpe, exact_dedup, language_mixture, line_dedup, packing, resampling, sanitise, simhash_dedup, token_codes,
-                          vector_search)
+from pairlens.llm import (byte_bpe, embedding_dedup, exact_dedup, language_mixture, line_dedup, packing, resampling, sanitise, simhash_dedup,
+                          token_codes, vector_search)
 from pairlens.session import scratch_path
 from pairlens.sources.tables import read_table
 
@@ -107,3 +107,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 nearest vectors of every fiftieth vector, by exact integer inner product."""
     vectors = read_table(spark, root, "embeddings")
     return vector_search.search(vectors, vectors.filter("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """How many near-duplicates every vector has, whatever their labels, and which vector of each group stays."""
+    return embedding_dedup.near_duplicates(read_table(spark, root, "embeddings"))
