@@ -24,11 +24,11 @@ from pyspark.sql.window import Window
 from pairlens.llm.storage import stored
 
 SCALE = 256
-CODES = 5  # per vector; each leaves about six tenths of the length that the one before left
+CODES = 6  # per vector; each leaves about two thirds of the length that the one before left
 PACK_ROWS = 2048
 # A task holds this many packs of anchors and reads a run of this many packs of vectors.
 ANCHOR_PACKS, RUN_PACKS = 8, 4
-PAIRS_AT_ONCE = 100_000
+STRIP, PAIRS_AT_ONCE = 32, 100_000
 NONE = np.iinfo(np.int64).min
 
 
@@ -78,11 +78,16 @@ class Pack:
 def product_intervals(anchors: Pack, others: Pack) -> tuple[np.ndarray, np.ndarray]:
     """(lowest, highest) value that the product of each anchor with each other vector can have."""
     width = anchors.vectors.shape[1]
-    middle = np.zeros((len(anchors.ids), len(others.ids)))
-    for i in range(CODES):
-        for j in range(CODES):
-            apart = np.bitwise_count(anchors.bits[:, None, i] ^ others.bits[None, :, j]).sum(axis=2, dtype=np.int32)
-            middle += anchors.aligned[:, i, None] * others.aligned[:, j] * (1 - apart * (2 / width))
+    middle = np.outer(anchors.aligned.sum(axis=1), others.aligned.sum(axis=1))
+    signs, weights = np.ascontiguousarray(others.bits.transpose(1, 2, 0)), np.ascontiguousarray(others.aligned.T)
+    for start in range(0, len(middle), STRIP):
+        part = slice(start, start + STRIP)
+        for i in range(CODES):
+            apart = np.zeros(middle[part].shape)
+            for j in range(CODES):
+                for word, others_word in zip(anchors.bits[part, i].T, signs[j]):
+                    apart += np.bitwise_count(word[:, None] ^ others_word) * weights[j]
+            middle[part] -= 2 / width * anchors.aligned[part, i, None] * apart
     lengths = others.coded + others.left
     reach = anchors.left[:, None] * lengths + anchors.coded[:, None] * others.left
     reach += 1 + 1e-9 * (anchors.coded + anchors.left)[:, None] * lengths  # rounding
