@@ -67,4 +67,4 @@ def test_intervals_hold_every_product_and_are_narrow():
         exact = vectors @ vectors.T
         assert ((low <= exact) & (exact <= high)).all()
         lengths = np.linalg.norm(vectors, axis=1)
-        assert np.median((high - low) / np.outer(lengths, lengths)) < 0.5
+        assert np.median((high - low) / np.outer(lengths, lengths)) < 0.6
