@@ -118,6 +118,9 @@ def spec_terms(spec: Spec, cells: pd.DataFrame, with_length: bool) -> list[G.Ter
     if spec.factor:
         levels = sorted(v for v in present[spec.factor].dropna().unique() if v != spec.reference)
         terms += [G.Term(f"{spec.prefix}:{lv}", spec.factor, lv) for lv in levels]
+        if spec.name != "model_4":  # contexts seen in one arm only have no interaction to estimate
+            arms = present.groupby(spec.factor)["is_finetuned"].nunique()
+            levels = [lv for lv in levels if arms[lv] == 2]
         terms += [G.Term(f"is_finetuned x {spec.prefix}:{lv}", spec.factor, lv, treated=True) for lv in levels]
     if with_length:
         terms.append(G.Term(LENGTH, LENGTH, numeric=True))
@@ -216,7 +219,7 @@ def _mean_difference(sf: SpecFit, a: dict, b: dict, by: str | None = None) -> li
             out.append((key, float((nn * d[idx]).sum() / nn.sum()), int(nn.sum())))
         return out
     # Cells too many to collect: the same weighted mean as one Spark aggregate.
-    diff = G.probability_column(fit.terms, fit.params, a) - G.probability_column(fit.terms, fit.params, b)
+    diff = G.probability_column(fit, a) - G.probability_column(fit, b)
     n = F.col("n").cast("double")
     grouped = frame.groupBy(by) if by else frame.groupBy()
     res = grouped.agg((F.sum(n * diff) / F.sum(n)).alias("m"), F.sum(n).alias("n")).collect()
@@ -263,7 +266,7 @@ def contrast_rows(sf: SpecFit) -> list[dict]:
             name = f"is_finetuned x detail:{t}"
             c = G.contrast(fit, {G.TREATMENT: 1.0, name: 1.0})
             if c is not None:
-                out.append({"amendment_type_detailed": t, **c, "interaction": float(fit.params[fit.index(name)])})
+                out.append({"amendment_type_detailed": t, **c, "interaction": G.contrast(fit, {name: 1.0})["estimate"]})
     elif sf.spec.name == "model_4":
         inter = "is_finetuned x prompt:user_opinion"
         out.append({"contrast": "original", **G.contrast(fit, {G.TREATMENT: 1.0})})
