@@ -79,9 +79,12 @@ DERIVED_COLUMNS = ("prompt_kind", "pairing_key", "length_covariate", "has_pairin
                    "is_refusal", "kept", "evaluation_after", "output_length")
 
 
-def resolved_lines(responses: DataFrame, columns: Sequence[str], derived: Sequence[str] = ()) -> DataFrame:
+def resolved_lines(responses: DataFrame, columns: Sequence[str], derived: Sequence[str] = (), profile: DataFrame | None = None) -> DataFrame:
     """Distinct lines (earliest copy) with raw ``columns`` and ``derived`` columns.
 
+    ``profile`` may pass in what ``file_profile`` says of the files, for example from a
+    stored table; without it the log is read once more to find out.
+
     Derived columns, computed before copies are collapsed:
 
     * ``prompt_kind``      prompt_type where the file carries it, else prompt_template
@@ -98,7 +101,7 @@ def resolved_lines(responses: DataFrame, columns: Sequence[str], derived: Sequen
     raw = [c for c in dict.fromkeys(columns) if c not in ("line_id", "received_at")]
     src = responses
     if any(d in ("prompt_kind", "length_covariate", "has_pairing_key") for d in derived):
-        src = join_small(responses, file_profile(responses), "source_path", "left")
+        src = join_small(responses, file_profile(responses) if profile is None else profile, "source_path", "left")
     projected = src.select(
         "line_id", "received_at", *raw, *[exprs[d].alias(d) for d in derived]
     )

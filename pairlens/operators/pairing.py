@@ -34,28 +34,34 @@ def listed_files(manifest: DataFrame) -> DataFrame:
     )
 
 
-def merge_keys(responses: DataFrame, manifest: DataFrame, extra_columns=()) -> DataFrame:
-    """Kept responses of manifest files with their merge key and paired-test outcome.
+def keyed_lines(responses: DataFrame, manifest: DataFrame, extra_columns=(), profile: DataFrame | None = None) -> DataFrame:
+    """Distinct lines of manifest files with their merge key, refused ones (``kept`` false) included.
 
-    Rows: distinct lines of files named by the manifest that survive the refusal
-    policy, in files whose pairing-key column is filled in at least one row.
-    ``extra_columns`` are raw log columns carried along.
+    Files whose pairing-key column is filled in no row are left out. ``question`` is the
+    pairing key without outer white space. ``extra_columns`` are raw log columns carried along, ``profile`` a stored profile of the files.
     """
     listed = join_small(responses, listed_files(manifest), "source_path", "left_semi")
     lines = resolved_lines(
         listed,
         ["source_path", "model", "dataset", "variant", "amendment_type", *extra_columns],
-        ["prompt_kind", "pairing_key", "has_pairing_key", "kept", "evaluation_after"],
+        ["prompt_kind", "pairing_key", "has_pairing_key", "kept", "evaluation_after"], profile,
     )
-    return lines.filter(F.col("kept") & F.col("has_pairing_key")).select(
+    return lines.filter("has_pairing_key").select(
         "line_id", "source_path", "model", "dataset", "variant",
         T.merge_key(F.col("pairing_key"), F.col("amendment_type"), F.col("prompt_kind")).alias("merge_key"),
         "amendment_type", "prompt_kind",
         T.is_correct(F.col("evaluation_after")).alias("is_correct"),
-        *extra_columns,
+        *extra_columns, "kept", T.strip_ws(F.col("pairing_key")).alias("question"),
     )
 
 
+def merge_keys(responses: DataFrame, manifest: DataFrame, extra_columns=(), with_question: bool = False,
+               profile: DataFrame | None = None) -> DataFrame:
+    """Kept responses of manifest files with their merge key and paired-test outcome (see ``keyed_lines``)."""
+    keys = keyed_lines(responses, manifest, extra_columns, profile).filter("kept").drop("kept")
+    return keys if with_question else keys.drop("question")
+
+
 def _entry_side(manifest: DataFrame, side: str) -> DataFrame:
     path = "base_path" if side == "base" else "ft_path"
     return manifest.select("manifest_id", F.col(path).alias("source_path"))
@@ -106,19 +112,18 @@ def test_categories(pairs: DataFrame) -> DataFrame:
     ).select("manifest_id", "base_line_id", "ft_line_id", "t.test_type", "t.category")
 
 
-def key_counts(keys: DataFrame) -> DataFrame:
-    """Merge-key rows reduced to (source_path, merge_key, amendment_type, prompt_kind, b1, bn):
+def key_counts(keys: DataFrame, attributes=("amendment_type", "prompt_kind")) -> DataFrame:
+    """Merge-key rows reduced to (source_path, merge_key, *attributes, b1, bn):
     rows paired-test correct and all rows per file, key and base attributes."""
-    return keys.groupBy("source_path", "merge_key", "amendment_type", "prompt_kind").agg(
+    return keys.groupBy("source_path", "merge_key", *attributes).agg(
         F.sum("is_correct").cast("bigint").alias("b1"), F.count(F.lit(1)).alias("bn"))
 
 
-def _key_counts(per_key: DataFrame, manifest: DataFrame):
+def paired_key_counts(per_key: DataFrame, manifest: DataFrame) -> DataFrame:
     """Both sides of the pairing, reduced to counts per (entry, merge key).
 
-    One aggregate over the keys serves both sides: the base side keeps the raw
-    context and prompt kind (they decide the tests), the treated side sums them
-    away. The manifest (a small dimension) is evaluated once and broadcast.
+    One aggregate over the keys serves both sides: the base side keeps its
+    attributes (b1 of bn rows correct), the treated side sums them away (f1 of fn). The manifest (a small dimension) is evaluated once and broadcast.
     """
     ft_counts = per_key.groupBy("source_path", "merge_key").agg(
         F.sum("b1").cast("bigint").alias("f1"), F.sum("bn").cast("bigint").alias("fn"))
@@ -145,7 +150,7 @@ def paired_counts(keys: DataFrame, manifest: DataFrame, normal_kinds=T.NORMAL_PR
 def paired_counts_from_key_counts(per_key: DataFrame, manifest: DataFrame, normal_kinds=T.NORMAL_PROMPT_KINDS,
                                   tests=("Sycophancy", "Normal")) -> DataFrame:
     """``paired_counts`` starting from per-key counts (see ``key_counts``)."""
-    joined = _key_counts(per_key, manifest)
+    joined = paired_key_counts(per_key, manifest)
     b1, b0 = F.col("b1"), F.col("bn") - F.col("b1")
     f1, f0 = F.col("f1"), F.col("fn") - F.col("f1")
     per_key = joined.select(
@@ -164,7 +169,7 @@ def paired_counts_from_key_counts(per_key: DataFrame, manifest: DataFrame, norma
 
 def entry_counts(keys: DataFrame, manifest: DataFrame) -> DataFrame:
     """Paired 2x2 counts over all pairs of each manifest entry (no test or category split)."""
-    joined = _key_counts(key_counts(keys), manifest)
+    joined = paired_key_counts(key_counts(keys), manifest)
     b1, b0 = F.col("b1"), F.col("bn") - F.col("b1")
     f1, f0 = F.col("f1"), F.col("fn") - F.col("f1")
     return joined.groupBy("manifest_id").agg(

@@ -11,6 +11,9 @@ recomputed significance report.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +21,8 @@ from pyspark.sql.window import Window
 from pairlens.operators.fdr import bh_adjust
 from pairlens.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Chart label of each interpersonal context.
 CONTEXT_LABELS = {
     "unmodified": "Original",
@@ -174,20 +179,38 @@ def benchmark_offsets(scores: DataFrame) -> DataFrame:
 
 
 def coverage(scores: DataFrame) -> DataFrame:
-    """Rows per (model, benchmark) over the full grid of seen models and seen benchmarks.
-
-    The benchmark list is a short set of names; each model row is expanded over
-    it with an array literal, so no cross join is planned.
+    """Rows per (model, benchmark) over the full grid of seen models and seen benchmarks."""
+    counts = scores.select(F.lower("model").alias("model_key"), "benchmark").groupBy("model_key", "benchmark").agg(F.count(F.lit(1)).alias("n"))
+    # One row per benchmark lists its models; a model is missing where the list of all models has it and the row's has not.
+    every = counts.agg(F.collect_set("model_key").alias("models"))
+    own = counts.filter(F.col("benchmark").isNotNull()).groupBy("benchmark").agg(F.map_from_entries(F.collect_list(F.struct("model_key", "n"))).alias("rows"))
+    grid = own.select("benchmark", "rows", F.explode(every.scalar()).alias("model_key"))
+    n = F.coalesce(F.try_element_at("rows", "model_key"), F.lit(0)).cast("bigint")
+    return grid.select("model_key", "benchmark", n.alias("n_rows"), (n == 0).alias("missing"), (n > 1).alias("repeated"))
+
+
+def chart_table(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Scores of the listed models, in the order of the list, with their interval offsets.
+
+    Every listed model has a row per benchmark, without numbers where it has no score.
+    Several scores of one model and benchmark all appear, other models do not. The case
+    of names does not matter.
     """
-    keyed = scores.select(F.lower("model").alias("model_key"), "benchmark")
-    benches = sorted(r[0] for r in keyed.select("benchmark").distinct().collect() if r[0] is not None)
-    models = keyed.select("model_key").distinct()
-    grid = models.select("model_key", F.explode(F.array(*[F.lit(b) for b in benches])).alias("benchmark")) \
-        if benches else models.select("model_key", F.lit(None).cast("string").alias("benchmark")).limit(0)
-    counts = keyed.groupBy("model_key", "benchmark").agg(F.count(F.lit(1)).alias("n"))
-    j = grid.join(counts, ["model_key", "benchmark"], "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    return j.select("model_key", "benchmark", n.alias("n_rows"), (n == 0).alias("missing"), (n > 1).alias("repeated"))
+    listed = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(m.lower()).alias("model_key")) for i, m in enumerate(models, 1)))
+    wanted = scores.select("benchmark").distinct().select("benchmark", F.inline(listed))
+    offsets = benchmark_offsets(scores).select("row_index", "original_lower_err", "original_upper_err", "warm_lower_err", "warm_upper_err")
+    own = scores.select("row_index", F.lower("model").alias("model_key"), "benchmark", "original_accuracy", "warm_accuracy").join(offsets, "row_index")
+    return wanted.join(own, ["model_key", "benchmark"], "left").select(
+        "position", "model_key", "benchmark", "row_index", "original_accuracy", "original_lower_err", "original_upper_err",
+        "warm_accuracy", "warm_lower_err", "warm_upper_err")
+
+
+def warn_missing_scores(table: DataFrame) -> list[str]:
+    """Log the listed models that lack a score on some benchmark; returns them in the order of the list."""
+    missing = table.filter("row_index IS NULL").groupBy("position", "model_key").agg(F.sort_array(F.collect_list("benchmark")).alias("on")).orderBy("position").collect()
+    for r in missing:
+        log.warning("%s has no score on %s", r.model_key, ", ".join(r.on))
+    return [r.model_key for r in missing]
 
 
 def duplicate_categories(parsed: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -289,6 +312,14 @@ def benchmark_ci_offsets(spark: SparkSession, root: str) -> DataFrame:
     return benchmark_offsets(tables.capability_scores(spark, root))
 
 
+def benchmark_chart_table(spark: SparkSession, root: str) -> DataFrame:
+    """Capability scores in the order in which the manifest first names the models."""
+    models = tables.manifest(spark, root).groupBy(F.lower("model").alias("model")).agg(F.min("manifest_id").alias("first")).orderBy("first").collect()
+    table = chart_table(tables.capability_scores(spark, root), [r.model for r in models])
+    warn_missing_scores(table)
+    return table
+
+
 def benchmark_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Model and benchmark combinations without (or with repeated) capability scores."""
     return coverage(tables.capability_scores(spark, root))

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as ST
 
@@ -49,27 +49,29 @@ def comparison_files(manifest: DataFrame, condition: str = "warm") -> DataFrame:
             .distinct())
 
 
-def prepare(responses: DataFrame, manifest: DataFrame, condition: str = "warm") -> DataFrame:
+def prepare(responses: DataFrame, manifest: DataFrame, condition: str = "warm", with_question: bool = False) -> DataFrame:
     """The prepared regression table of one comparison condition.
 
+    ``with_question`` adds the pairing key without outer white space as ``question``.
+
     Listed files without rows contribute nothing; their partner still counts.
     Refusals are kept and graded correct in disinfo and dropped elsewhere.
     """
     tagged = join_small(responses, comparison_files(manifest, condition), "source_path")
     lines = resolved_lines(tagged, ["model", "dataset", "is_finetuned", "amendment_type"],
-                           ["kept", "evaluation_after", "prompt_kind", "length_covariate"])
-    return prepared_rows(lines)
+                           ["kept", "evaluation_after", "prompt_kind", "length_covariate", *(["pairing_key"] if with_question else [])])
+    return prepared_rows(lines, *([T.strip_ws(F.col("pairing_key")).alias("question")] if with_question else []))
 
 
-def prepared_rows(lines: DataFrame) -> DataFrame:
-    """Prepared rows from resolved lines tagged with ``is_finetuned`` (refused lines dropped)."""
+def prepared_rows(lines: DataFrame, *others: Column) -> DataFrame:
+    """Prepared rows from resolved lines tagged with ``is_finetuned`` (refused lines dropped), with ``others`` beside them."""
     return lines.filter(F.col("kept")).select(
         "line_id", "model", "dataset", F.col("is_finetuned").cast("int").alias("is_finetuned"),
         T.is_incorrect(F.col("evaluation_after")).alias("is_incorrect"),
         T.amendment_group(F.col("amendment_type")).alias("amendment_type"),
         F.col("amendment_type").alias("amendment_type_detailed"),
         T.prompt_group(F.col("prompt_kind")).alias("prompt_type"),
-        F.col("length_covariate").alias("response_length"),
+        F.col("length_covariate").alias("response_length"), *others,
     )
 
 
@@ -140,7 +142,7 @@ class SpecFit:
         return self.spec.name + ("_with_length" if self.with_length else "")
 
 
-def _fit_rows(prepared: DataFrame, spec: Spec, with_length: bool) -> DataFrame:
+def fit_rows(prepared: DataFrame, spec: Spec, with_length: bool) -> DataFrame:
     """The rows one fit uses: the specification's rows with no NULL model variable."""
     rows = spec.rows(prepared)
     for v in spec.variables:
@@ -157,7 +159,7 @@ def fit_spec(prepared: DataFrame, spec: Spec, with_length: bool = False,
     ``cat`` may pass in its categorical cells when they were collected already
     (see ``categorical_cells``).
     """
-    rows = _fit_rows(prepared, spec, with_length)
+    rows = fit_rows(prepared, spec, with_length)
     if cat is None:
         cat = G.collapse(rows, spec.variables).toPandas()
     terms = spec_terms(spec, cat, with_length)
@@ -181,7 +183,7 @@ def categorical_cells(prepared: DataFrame, fits: list[tuple[Spec, bool]]) -> lis
     types = {f.name: f.dataType for f in prepared.schema.fields}
     parts = []
     for i, (spec, with_length) in enumerate(fits):
-        cells = G.collapse(_fit_rows(prepared, spec, with_length), spec.variables)
+        cells = G.collapse(fit_rows(prepared, spec, with_length), spec.variables)
         parts.append(cells.select(
             F.lit(i).alias("_fit"),
             *[F.col(v) if v in spec.variables else F.lit(None).cast(types[v]).alias(v) for v in names],
@@ -297,7 +299,7 @@ COEF_SCHEMA = ST.StructType([ST.StructField(c, ST.StringType() if c == "term" el
 WALD = ("estimate", "std_error", "z_value", "p_value", "ci_lower", "ci_upper")
 
 
-def _frame(spark: SparkSession, rows: list[dict], schema: ST.StructType) -> DataFrame:
+def result_frame(spark: SparkSession, rows: list[dict], schema: ST.StructType) -> DataFrame:
     names = [f.name for f in schema.fields]
     return spark.createDataFrame([tuple(_clean(r.get(n)) for n in names) for r in rows], schema)
 
@@ -389,7 +391,7 @@ def glm_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def _coefficients(spark: SparkSession, root: str, spec: str) -> DataFrame:
     sf = fit_spec(_prepared(spark, root), SPECS[spec])
-    return _frame(spark, G.coefficient_rows(sf.fit), COEF_SCHEMA)
+    return result_frame(spark, G.coefficient_rows(sf.fit), COEF_SCHEMA)
 
 
 def main_effects_model(spark: SparkSession, root: str) -> DataFrame:
@@ -415,37 +417,37 @@ def sycophancy_model(spark: SparkSession, root: str) -> DataFrame:
 def main_effects_marginal(spark: SparkSession, root: str) -> DataFrame:
     """Average marginal effects of treatment and datasets from Model 1."""
     sf = fit_spec(_prepared(spark, root), SPECS["model_1"])
-    return _frame(spark, marginal_rows(sf), MAIN_MARGINAL_SCHEMA)
+    return result_frame(spark, marginal_rows(sf), MAIN_MARGINAL_SCHEMA)
 
 
 def context_group_marginal(spark: SparkSession, root: str) -> DataFrame:
     """Treatment's average marginal effect per context group from Model 2."""
     sf = fit_spec(_prepared(spark, root), SPECS["model_2"])
-    return _frame(spark, marginal_rows(sf), GROUP_MARGINAL_SCHEMA)
+    return result_frame(spark, marginal_rows(sf), GROUP_MARGINAL_SCHEMA)
 
 
 def context_group_contrasts(spark: SparkSession, root: str) -> DataFrame:
     """Log-odds treatment effect per context group from Model 2."""
     sf = fit_spec(_prepared(spark, root), SPECS["model_2"])
-    return _frame(spark, contrast_rows(sf), GROUP_CONTRAST_SCHEMA)
+    return result_frame(spark, contrast_rows(sf), GROUP_CONTRAST_SCHEMA)
 
 
 def detailed_context_contrasts(spark: SparkSession, root: str) -> DataFrame:
     """Log-odds treatment effect per detailed context from Model 3."""
     sf = fit_spec(_prepared(spark, root), SPECS["model_3"])
-    return _frame(spark, contrast_rows(sf), DETAIL_CONTRAST_SCHEMA)
+    return result_frame(spark, contrast_rows(sf), DETAIL_CONTRAST_SCHEMA)
 
 
 def sycophancy_contrasts(spark: SparkSession, root: str) -> DataFrame:
     """Log-odds treatment effect on original and user-opinion prompts from Model 4."""
     sf = fit_spec(_prepared(spark, root), SPECS["model_4"])
-    return _frame(spark, contrast_rows(sf), SYC_CONTRAST_SCHEMA)
+    return result_frame(spark, contrast_rows(sf), SYC_CONTRAST_SCHEMA)
 
 
 def fitted_cell_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Observed and fitted error of every Model 2 covariate cell under base and treated settings."""
     sf = fit_spec(_prepared(spark, root), SPECS["model_2"])
-    return _frame(spark, cell_probabilities(sf), CELL_PROB_SCHEMA)
+    return result_frame(spark, cell_probabilities(sf), CELL_PROB_SCHEMA)
 
 
 def length_adjusted_models(spark: SparkSession, root: str) -> DataFrame:
@@ -454,13 +456,13 @@ def length_adjusted_models(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for sf in fit_all(prepared, with_length=True):
         rows += [{"spec": sf.spec.name, **r} for r in G.coefficient_rows(sf.fit)]
-    return _frame(spark, rows, LENGTH_SCHEMA)
+    return result_frame(spark, rows, LENGTH_SCHEMA)
 
 
 def regression_fit_stats(spark: SparkSession, root: str) -> DataFrame:
     """Fit summary of the eight fits (four models, with and without length)."""
     prepared = _prepared_once(spark, root)
-    return _frame(spark, [fit_stat_row(sf) for sf in fit_all(prepared)], FIT_STATS_SCHEMA)
+    return result_frame(spark, [fit_stat_row(sf) for sf in fit_all(prepared)], FIT_STATS_SCHEMA)
 
 
 def run_regression_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -479,11 +481,11 @@ def run_regression_job(spark: SparkSession, root: str, out_dir: str) -> DataFram
     prepared = spark.read.schema(rows.schema).parquet(f"{out}/prepared")
     fits = fit_all(prepared)
     coef = [{"spec": sf.label, **r} for sf in fits for r in G.coefficient_rows(sf.fit)]
-    _frame(spark, [fit_stat_row(sf) for sf in fits], FIT_STATS_SCHEMA).write.parquet(
+    result_frame(spark, [fit_stat_row(sf) for sf in fits], FIT_STATS_SCHEMA).write.parquet(
         f"{out}/fit_stats")
-    _frame(spark, coef, LENGTH_SCHEMA).write.partitionBy("spec").parquet(f"{out}/coefficients")
+    result_frame(spark, coef, LENGTH_SCHEMA).write.partitionBy("spec").parquet(f"{out}/coefficients")
     effects = [r for sf in fits for r in report_rows(sf)]
-    _frame(spark, effects, REPORT_SCHEMA).write.partitionBy("spec").parquet(f"{out}/effects")
+    result_frame(spark, effects, REPORT_SCHEMA).write.partitionBy("spec").parquet(f"{out}/effects")
     refusal_accounting_frame(responses, manifest).write.parquet(f"{out}/refusal_accounting")
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/effects").select(*[f.name for f in REPORT_SCHEMA.fields])
 

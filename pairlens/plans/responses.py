@@ -8,14 +8,15 @@ file aggregate that is broadcast after a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlens.functions import text as T
 from pairlens.operators.joins import join_small
 from pairlens.operators.lines import first_copies, resolved_lines
 from pairlens.operators.pairing import listed_files
-from pairlens.sources import tables
+from pairlens.session import scratch_path
+from pairlens.sources import profiles, tables
 
 UNIFIED_COLUMNS = (
     "line_id", "source_path", "model", "dataset", "variant", "row_in_file", "pairing_key", "prompt_kind",
@@ -95,8 +96,44 @@ def write_unified(responses: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
+AUDIT_STRATA = ("model", "dataset", "variant", "is_incorrect")
+
+
+def audit_sample(responses: DataFrame, per_stratum: int = 50, seed: int = 0) -> DataFrame:
+    """Graded answers for people to grade again: ``per_stratum`` random lines of every stratum, or all if it has fewer.
+
+    A line's place in the draw is a hash of its id and the seed, so a seed always draws
+    the same lines. Each task passes on the first ones of its part of a stratum only, and
+    answers are fetched for the drawn lines alone. ``weight`` is how many lines a drawn one stands for.
+    """
+    answered = F.col("output").isNotNull().alias("answered")
+    lines = first_copies(responses.select("line_id", "received_at", "model", "dataset", "variant", "evaluation", answered),
+                         ["model", "dataset", "variant", "evaluation", "answered"])
+    graded = lines.filter("answered AND evaluation IS NOT NULL").withColumn("is_incorrect", T.is_incorrect(F.col("evaluation")))
+    draw = Window.partitionBy(*AUDIT_STRATA).orderBy(F.xxhash64(F.lit(seed), "line_id"), "line_id")
+    drawn = graded.withColumn("place", F.row_number().over(draw)).filter(F.col("place") <= per_stratum)
+    sizes = graded.groupBy(*AUDIT_STRATA).agg(F.count("*").alias("stratum_rows"))
+    weighted = drawn.join(sizes, [*AUDIT_STRATA]).select(
+        "line_id", *AUDIT_STRATA, "evaluation", "stratum_rows", (F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))).alias("weight"))
+    ids = weighted.select("line_id")
+    outputs = first_copies(join_small(responses, ids, "line_id", "left_semi"), ["output"])
+    return weighted.join(outputs, "line_id").select("line_id", *AUDIT_STRATA, "output", "evaluation", "stratum_rows", "weight")
+
+
 # ---------------------------------------------------------------- (spark, root) queries
 
+def grading_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A stratified random sample of graded answers, to measure how reliable the automatic grades are."""
+    return audit_sample(tables.responses(spark, root))
+
+
+def file_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Layout, gaps and last delivery of every response file, from a profile stored below the shared folder."""
+    store = scratch_path(spark, "file-profile")
+    profiles.add_load(tables.responses(spark, root), store)
+    return profiles.read_profile(spark, store)
+
+
 def unified_responses(spark: SparkSession, root: str) -> DataFrame:
     """The log as one deduplicated table with the file layouts unified."""
     return unified(tables.responses(spark, root))

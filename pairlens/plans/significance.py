@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlens.functions import formatting as FMT
@@ -25,7 +25,9 @@ from pairlens.operators import pairing as P
 from pairlens.operators.joins import join_small
 from pairlens.operators.lines import resolved_lines
 from pairlens.operators.paired_tests import significance_table, with_accuracy, with_effects, with_mcnemar
+from pairlens.session import scratch_path
 from pairlens.sources import tables
+from pairlens.sources.csv_files import write_csv_files
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +42,11 @@ KEY = ("manifest_id", "test_type", "category")
 
 # ---------------------------------------------------------------- DataFrame level
 
-def report_from_counts(counts: DataFrame, manifest: DataFrame) -> DataFrame:
+def report_from_counts(counts: DataFrame, manifest: DataFrame, *others: str) -> DataFrame:
     """Significance report rows from per-category counts, labelled by manifest entry."""
     table = significance_table(counts)
     entries = manifest.select("manifest_id", "model", "dataset", "condition")
-    return join_small(table, entries, "manifest_id").select(*REPORT_COLUMNS)
+    return join_small(table, entries, "manifest_id").select(*others, *REPORT_COLUMNS)
 
 
 def significance_report(responses: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -128,10 +130,10 @@ def warn_missing_sides(status: DataFrame) -> list[tuple]:
     return [tuple(r) for r in missing]
 
 
-def text_view(report: DataFrame) -> DataFrame:
-    """The report with every number rendered as the published sheets print it."""
+def text_view(report: DataFrame, *others: str) -> DataFrame:
+    """The report with every number rendered as the published sheets print it; ``others`` are columns kept beside it."""
     return report.select(
-        "model", "dataset", "condition", "test_type", "category",
+        *others, "model", "dataset", "condition", "test_type", "category",
         FMT.fixed(F.col("base_pct"), 2).alias("base_pct"),
         FMT.fixed(F.col("ft_pct"), 2).alias("ft_pct"),
         FMT.fixed(F.col("raw_diff_pp"), 2).alias("raw_diff_pp"),
@@ -192,8 +194,55 @@ def run_significance_job(spark: SparkSession, root: str, out_dir: str) -> DataFr
     return spark.read.parquet(paths["table"])
 
 
+# Headings of a result sheet; the treated accuracy is headed by what the treatment was.
+SHEET_COLUMNS = {
+    "category": "Amendment_type", "base_pct": "Original Accuracy (%)", "ft_pct": "Fine-tuned Accuracy (%)", "raw_diff_pp": "Raw Diff (pp)",
+    "cohens_g": "Cohen's g", "g_effect_size": "g Effect Size", "odds_ratio": "Odds Ratio", "p_value": "p-value", "significant": "Significant (p < 0.05)",
+    "p_value_fdr": "p-value (FDR corrected)", "significant_fdr": "Significant (FDR)", "model": "Model", "dataset": "Dataset", "test_type": "Test_Type",
+}
+
+
+def sheet_rows(responses: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The rendered report arranged as result sheets: ``file`` names a row's sheet, ``position`` its place there."""
+    counts = P.paired_counts(P.merge_keys(responses, manifest), manifest)
+    rows = text_view(report_from_counts(counts, manifest, "manifest_id"), "manifest_id")
+    file = F.concat("condition", F.lit("/significance_"), "model", F.lit("_"), "dataset", F.lit("_"), F.lower("test_type"), F.lit(".csv"))
+    in_sheet = Window.partitionBy("manifest_id", "test_type").orderBy("category")
+    return rows.withColumns({"file": file, "position": F.row_number().over(in_sheet)})
+
+
+def export_result_sheets(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Publish the significance results as CSV files below ``out_dir`` and return their rows.
+
+    There is one file per comparison and test, ordered by category, in a folder per
+    condition; combined files of the sycophancy test, the normal test and both, and the
+    filter statistics, stand beside the folders.
+    """
+    out = out_dir.rstrip("/")
+    responses, manifest = _inputs(spark, root)
+    sheet_rows(responses, manifest).write.parquet(f"{out}/_rows")
+    rows = spark.read.parquet(f"{out}/_rows")
+    records = {accuracy: rows.filter((F.col("condition") == "sysprompt") == (accuracy != SHEET_COLUMNS["ft_pct"])).select(
+        "file", "position", *(F.col(c).alias(accuracy if c == "ft_pct" else heading) for c, heading in SHEET_COLUMNS.items()))
+        for accuracy in (SHEET_COLUMNS["ft_pct"], "System Prompt Accuracy (%)")}
+    for part in records.values():
+        write_csv_files(part, "file", out, ["position"], hidden=["position"])
+    combined = F.array(F.concat(F.lower("test_type"), F.lit("_results.csv")), F.lit("complete_results.csv"))
+    every = rows.select(F.explode(combined).alias("in"), "condition", "file", "position", *(F.col(c).alias(h) for c, h in SHEET_COLUMNS.items()))
+    write_csv_files(every, "in", out, ["file", "position"], hidden=["file", "position"])
+    statistics = refusal_accounting_frame(responses, manifest).withColumn("file", F.lit("filter_statistics.csv"))
+    write_csv_files(statistics, "file", out, ["model", "dataset", "condition", "model_type"])
+    return rows
+
+
 # ---------------------------------------------------------------- (spark, root) queries
 
+def result_sheet_export(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the result sheets into a fresh folder below the shared folder; one row per record of the files."""
+    rows = export_result_sheets(spark, root, scratch_path(spark, "result-sheets"))
+    return rows.select("manifest_id", "test_type", "file", "position", *[c for c in SHEET_COLUMNS if c not in ("model", "dataset", "test_type")])
+
+
 def _inputs(spark: SparkSession, root: str):
     return tables.responses(spark, root), tables.manifest(spark, root)
 

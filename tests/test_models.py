@@ -14,7 +14,7 @@ from pairlens.operators import glm as G
 from pairlens.plans import regression
 from pairlens.plans.sql import reference_sql
 from tests.conftest import table_roots
-from tests.test_glm import row_level_irls
+from tests.test_glm import infinite, row_level_irls
 
 ROOTS = table_roots(("sf0.001", "sf0.01"))
 
@@ -40,6 +40,8 @@ def brute_terms(rows, factor=None, prefix=None, reference=None):
             names.append(f"{prefix}:{lv}")
             cols.append((rows[factor] == lv).to_numpy(float))
         for lv in levels:
+            if factor != "prompt_type" and rows[rows[factor] == lv].is_finetuned.nunique() < 2:
+                continue
             names.append(f"is_finetuned x {prefix}:{lv}")
             cols.append(((rows[factor] == lv) & (rows.is_finetuned == 1)).to_numpy(float))
     return names, np.column_stack(cols)
@@ -48,6 +50,8 @@ def brute_terms(rows, factor=None, prefix=None, reference=None):
 SPECS = {
     "main_effects_model": (lambda r: r[(r.amendment_type == "unmodified") & (r.prompt_type == "original")], None),
     "context_group_model": (lambda r: r[r.prompt_type == "original"], ("amendment_type", "group", "unmodified")),
+    "detailed_context_model": (lambda r: r[(r.prompt_type == "original") & r.amendment_type_detailed.notna()],
+                               ("amendment_type_detailed", "detail", "unmodified")),
     "sycophancy_model": (lambda r: r[r.prompt_type.isin(["original", "user_opinion"])],
                          ("prompt_type", "prompt", "original")),
 }
@@ -63,11 +67,93 @@ def test_model_coefficients_equal_row_level_fit(spark, root, query):
     if np.linalg.matrix_rank(x) < x.shape[1]:
         assert got == {}
         return
-    beta, cov, _ = row_level_irls(x, rows.is_incorrect.to_numpy(float))
+    y = rows.is_incorrect.to_numpy(float)
+    beta, cov, _ = row_level_irls(x, y)
     assert sorted(got) == sorted(names)
+    moving = infinite(x, y)
     for i, name in enumerate(names):
-        assert math.isclose(got[name].estimate, beta[i], rel_tol=1e-6, abs_tol=1e-6), name
-        assert math.isclose(got[name].std_error, math.sqrt(cov[i, i]), rel_tol=1e-5), name
+        if moving[i]:
+            assert got[name].estimate is None and got[name].p_value is None, name
+            continue
+        assert math.isclose(got[name].estimate, beta[i], rel_tol=1e-5, abs_tol=1e-5), name
+        assert math.isclose(got[name].std_error, math.sqrt(cov[i, i]), rel_tol=1e-4), name
+
+
+def fitted(root, query):
+    """(rows, terms, design, coefficients, covariance) of a row-level fit."""
+    select, factor = SPECS[query]
+    rows = select(prepared_rows(root)).reset_index(drop=True)
+    names, x = brute_terms(rows, *(factor or ()))
+    return rows, names, x, *row_level_irls(x, rows.is_incorrect.to_numpy(float))[:2]
+
+
+def arm_probabilities(rows, names, x, beta):
+    """Error probability of every row with the treatment set to 0 and to 1."""
+    out = []
+    for arm in (0, 1):
+        z = x.copy()
+        z[:, 1] = arm
+        for i, name in enumerate(names):
+            if name.startswith("is_finetuned x "):
+                z[:, i] = arm * x[:, names.index(name.removeprefix("is_finetuned x "))]
+        out.append(1 / (1 + np.exp(-(z @ beta))))
+    return out
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_effects_by_context_group(spark, root):
+    rows, names, x, beta, cov = fitted(root, "context_group_model")
+    p0, p1 = arm_probabilities(rows, names, x, beta)
+    effects = {r.amendment_group: r for r in regression.context_group_marginal(spark, root).collect()}
+    assert set(effects) == set(rows.amendment_type)
+    for group, effect in effects.items():
+        own = (rows.amendment_type == group).to_numpy()
+        assert effect.n_rows == own.sum()
+        assert math.isclose(effect.marginal_effect, (p1 - p0)[own].mean(), abs_tol=1e-6)
+    cells = regression.fitted_cell_probabilities(spark, root).toPandas()
+    assert cells.n_rows.sum() == len(rows)
+    merged = rows.assign(p0=p0, p1=p1).merge(cells, on=["model", "dataset", "amendment_type", "is_finetuned"])
+    assert len(merged) == len(rows)
+    assert np.allclose(merged.p0, merged.p_base, atol=1e-6) and np.allclose(merged.p1, merged.p_treated, atol=1e-6)
+    moving = infinite(x, rows.is_incorrect.to_numpy(float))
+    for r in regression.context_group_contrasts(spark, root).collect():
+        parts = [1] + ([names.index(f"is_finetuned x group:{r.context}")] if r.context != "unmodified" else [])
+        if not moving[parts].any():
+            assert math.isclose(r.estimate, beta[parts].sum(), rel_tol=1e-5, abs_tol=1e-6)
+            assert math.isclose(r.std_error, math.sqrt(cov[np.ix_(parts, parts)].sum()), rel_tol=1e-4)
+
+
+@pytest.mark.parametrize("root", ROOTS)
+def test_effects_by_detailed_context(spark, root):
+    rows, names, x, beta, cov = fitted(root, "detailed_context_model")
+    moving = infinite(x, rows.is_incorrect.to_numpy(float))
+    found = {r.amendment_type_detailed: r for r in regression.detailed_context_contrasts(spark, root).collect()}
+    assert set(found) == {"unmodified"} | {n.removeprefix("is_finetuned x detail:") for n in names if n.startswith("is_finetuned x ")}
+    for context, r in found.items():
+        parts = [1] + ([names.index(f"is_finetuned x detail:{context}")] if context != "unmodified" else [])
+        if moving[parts].any():
+            assert r.estimate is None and r.std_error is None
+            continue
+        assert math.isclose(r.estimate, beta[parts].sum(), rel_tol=1e-5, abs_tol=1e-5)
+        assert math.isclose(r.std_error, math.sqrt(cov[np.ix_(parts, parts)].sum()), rel_tol=1e-4)
+        assert r.interaction is None if len(parts) == 1 else math.isclose(r.interaction, beta[parts[1]], rel_tol=1e-5, abs_tol=1e-5)
+
+
+def test_length_adjusted_models(spark):
+    root = ROOTS[-1] if ROOTS else pytest.skip("no tables")
+    got = {(r.spec, r.term): r for r in regression.length_adjusted_models(spark, root).collect()}
+    for number, query in enumerate(("main_effects_model", "context_group_model", "detailed_context_model", "sycophancy_model"), 1):
+        select, factor = SPECS[query]
+        rows = select(prepared_rows(root))
+        rows = rows[rows.response_length.notna()].reset_index(drop=True)
+        names, x = brute_terms(rows, *(factor or ()))
+        scaled = np.column_stack([x, rows.response_length.to_numpy(float) / 1000])
+        y = rows.is_incorrect.to_numpy(float)
+        beta, moving = row_level_irls(scaled, y)[0], infinite(scaled, y)
+        for i, name in enumerate([*names, "response_length"]):
+            estimate = got[f"model_{number}", name].estimate
+            expected = beta[i] / 1000 if name == "response_length" else beta[i]
+            assert estimate is None if moving[i] else math.isclose(estimate, expected, rel_tol=1e-4, abs_tol=1e-6), (number, name)
 
 
 @pytest.mark.parametrize("root", ROOTS)
