@@ -6,14 +6,15 @@ in the documents of one address and hardly anywhere else still points to it. So
 co-occurrence counts over the whole corpus estimate how much of an item's
 information content a word in the same document reveals:
 
-    disclosure(word, item) = PMI(word; item) / IC(item)
-                           = log(N * both / (item * (word + SMOOTHING))) / log(N / item)
+    disclosure(word, item) = PMI(word; item) / IC(item) = log(N * share / item) / log(N / item)
 
-with document counts for the word, the item, both together and all. A value near 1
-means the word appears only with that item. Smoothing stands for documents not seen
-that hold the word alone, so one shared document is weaker evidence than many.
+Here ``share`` is the part of the word's documents that hold the item. A word of few
+documents can stand beside an item by chance, and a large corpus has many such words. So
+``share`` is not the part counted, but the least one that the counts allow for at an error
+of ``ERROR`` over all pairs of word and item that are judged: the more there are to judge, the
+more documents it takes. A value near 1 means that the word surely appears only with that item.
 Words above one threshold are generalised to a class, words above a higher one are
-removed, wherever they stand in the corpus.
+removed, wherever they stand in the corpus. Copies of a text are one piece of evidence.
 
 Everything here is built from DataFrame functions.
 """
@@ -45,7 +46,8 @@ BETWEEN_WORDS = r"[^\p{L}\p{N}]++"
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 # Matches that are located in one run; a text's runs are then put one after the other.
 RUN_MATCHES = 200
-SMOOTHING = 2.0
+# Chance that any ordinary word of a corpus is taken for a disclosing one.
+ERROR = 0.05
 GENERALISE = 0.8
 REMOVE = 0.95
 
@@ -109,34 +111,42 @@ def find(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFra
     return docs.select(docs[doc_id].alias("doc_id"), personal_data(docs[text].cast("string")).alias("spans"))
 
 
-def disclosing_words(docs: DataFrame, text: str = "text", smoothing: float = SMOOTHING,
-                     generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
+def disclosure(n: int, n_item: Column, n_word: Column, n_both: Column, tests: int) -> Column:
+    """How much of an item's information content a word surely reveals (see above), from document counts.
+
+    Chernoff's inequality bounds the share from below; for a word that always stands with
+    the item the bound is the exact one.
+    """
+    alone = n_word - n_both
+    slack = F.when(alone > 0, F.least(n_both, alone * F.log(n_word / alone))).otherwise(0.0)
+    log_share = F.log(n_both / n_word) - (F.log(F.lit(max(tests, 1) / ERROR)) + slack) / n_both
+    return (F.log(n / n_item) + log_share) / F.log(n / n_item)
+
+
+def disclosing_words(docs: DataFrame, text: str = "text", generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """(word, kind): words in lower case that disclose an item of personal data, stored; ``kind`` is ``generalise`` or ``remove``.
 
-    Every row counts as a document, and all of its words outside personal data are
-    judged with all of its items.
+    All words of a document outside personal data are judged with all of its items.
     """
     n = docs.count()
     value = docs[text].cast("string")
     found = docs.select(value.alias("text"), personal_data(value).alias("spans")).filter(F.size("spans") > 0)
     item = F.transform("spans", lambda s: F.when(s["kind"] == "email", F.lower(s["value"])).otherwise(F.regexp_replace(s["value"], "[^0-9.]", "")))
     outside = _replaced(F.col("text"), F.transform("spans", _place), lambda span, first: F.lit(" "))
-    found = stored(found.select(F.monotonically_increasing_id().alias("row"), F.array_distinct(item).alias("items"), _words(outside).alias("words")), "personal-data")
+    evidence = found.select(F.xxhash64("text").alias("row"), F.array_distinct(item).alias("items"), _words(outside).alias("words"))
+    found = stored(evidence.groupBy("row").agg(F.first("items").alias("items"), F.first("words").alias("words")), "personal-data")
 
+    tests = found.agg(F.sum(F.size("items").cast("long") * F.size("words"))).first()[0] or 0
     items = found.select("row", F.explode("items").alias("item"))
-    per_item = stored(items.groupBy("item").agg(F.count("*").alias("n_item")).filter(F.col("n_item") < n), "items")
-    words = found.select("row", F.explode("words").alias("word"))
-
-    def reach(n_item: Column) -> Column:
-        """A word in more documents cannot disclose the item, even if it stands in all of the item's."""
-        return n_item * F.pow(n / n_item, F.lit(1 - generalise)) * (1 + 1e-9) - smoothing
-
-    most = F.lit(per_item.agg(F.max("n_item")).first()[0] or 1)
-    per_word = _document_counts(docs, text, words.select("word").distinct()).filter(F.col("n_word") <= reach(most))
-    both = (words.join(per_word, "word").join(items.join(per_item, "item"), "row").filter(F.col("n_word") <= reach(F.col("n_item")))
-            .groupBy("item", "word", "n_item", "n_word").agg(F.count("*").alias("n_both")))
-    disclosure = F.log(n * F.col("n_both") / (F.col("n_item") * (F.col("n_word") + smoothing))) / F.log(n / F.col("n_item"))
-    kinds = F.when(disclosure >= remove, "remove").when(disclosure >= generalise, "generalise")
+    # An item too rare to be disclosed even by a word that stands in all of its documents and nowhere else needs no counts.
+    counted, best = F.col("n_item"), lambda c: disclosure(n, c, c, c, tests)
+    per_item = stored(items.groupBy("item").agg(F.count("*").alias("n_item")).filter((counted < n) & (best(counted) >= generalise)), "items")
+    judged = items.join(per_item, "item")
+    words = found.join(judged.select("row").distinct(), "row", "left_semi").select("row", F.explode("words").alias("word"))
+    per_word = _document_counts(docs, text, words.select("word").distinct())
+    both = words.join(per_word, "word").join(judged, "row").groupBy("item", "word", "n_item", "n_word").agg(F.count("*").alias("n_both"))
+    score = disclosure(n, counted, F.greatest("n_word", "n_both"), F.col("n_both"), tests)
+    kinds = F.when(score >= remove, "remove").when(score >= generalise, "generalise")
     return stored(both.select("word", kinds.alias("kind")).filter("kind IS NOT NULL").groupBy("word").agg(F.max("kind").alias("kind")), "disclosing-words")
 
 
@@ -146,7 +156,9 @@ def _document_counts(docs: DataFrame, text: str, words: DataFrame) -> DataFrame:
     A Bloom filter of the words passes over all others before anything is shuffled.
     """
     words = stored(words, "words")
-    bits = bloom.filter_bits(words.count())
+    if not (listed := words.count()):
+        return words.withColumn("n_word", F.lit(0).cast("long"))
+    bits = bloom.filter_bits(listed)
     every = docs.select(F.explode(_words(docs[text].cast("string"))).alias("word"))
     maybe = bloom.mark(every, F.col("word"), bloom.membership_filter(words, "word", bits), bits).filter("maybe").select("row.word")
     return maybe.groupBy("word").agg(F.count("*").alias("n_word")).join(words, "word", "left_semi")
@@ -156,6 +168,8 @@ def _with_findings(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """(row, spans, words): every document, its personal data, and all places of disclosing words outside of it."""
     telling = disclosing_words(docs, text)
     value = docs[text].cast("string")
+    if telling.isEmpty():
+        return docs.select(F.struct("*").alias("row"), personal_data(value).alias("spans"), F.array().cast(SPANS).alias("words"))
     # Rows that share a key also share their words, which are to be replaced wherever they stand.
     keyed = docs.select(F.struct("*").alias("row"), value.alias("text"), F.xxhash64(docs[doc_id], value).alias("key"))
     bits = bloom.filter_bits(telling.count())

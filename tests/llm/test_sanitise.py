@@ -1,12 +1,13 @@
 """Personal data against Python's regular expressions; words that disclose it. All data here is made up for the test."""
 
+import math
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from pairlens.llm.sanitise import find, findings, sanitise
+from pairlens.llm.sanitise import ERROR, disclosing_words, disclosure, find, findings, sanitise
 
 KINDS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -49,32 +50,76 @@ def test_very_long_texts(spark):
 
 
 def test_data_and_disclosing_words_are_replaced(spark):
-    rng = random.Random(13)
-    texts = [f"Please ask Zorbax at zb{k}@mail.example today" for k in [1] * 6]
-    texts += [f"we met {rng.choice(['some', 'other'])} people; please write to box{i}@mail.example today" for i in range(60)]
-    texts += ["nothing here", None, "Call +49 30 1234567, card 4111 1111 1111 1111 or 10.0.0.1."]
+    """A name that stands with one address in fifteen texts goes everywhere; rare words beside an address stay."""
+    filler = "we met some other people and talked about the weather. " * 5
+    texts = [f"Zorbax said: {filler} please write to zb@mail.example by day {i}" for i in range(15)]
+    texts += [f"{filler} Rareword{i} said please write to box{i}@mail.example by day {i}" for i in range(60)]
+    texts += ["nothing here", None, "Call +49 30 1234567, card 4111 1111 1111 1111 or 10.0.0.1.", "I saw ZORBAX, or was it zorbaxes?"]
+    texts += [f"{filler} said i saw or was it please write to by day {i % 15}" for i in range(3000)]
     docs = spark.createDataFrame([(i, t, "w") for i, t in enumerate(texts)], "doc_id bigint, text string, words string")
     clean = sanitise(docs)
     assert clean.schema == docs.schema
     got = {r.doc_id: r.text for r in clean.collect()}
     assert len(got) == len(texts)
-    assert all("Zorbax" not in got[i] and "[EMAIL]" in got[i] and got[i].startswith("Please ") for i in range(6))
-    assert got[6] == re.sub(r"box0@mail.example", "[EMAIL]", texts[6])
-    assert got[66] == "nothing here" and got[67] is None
-    assert got[68] == "Call [PHONE], card [CARD] or [IP]."
-
-
-def test_a_name_far_from_the_only_mention_of_an_address_is_replaced_everywhere(spark):
-    filler = "we met some other people and talked about the weather. " * 5
-    texts = [f"Zorbax said: {filler} write to only.once@mail.example", "I saw ZORBAX, or was it zorbaxes?"]
-    texts += [f"{filler} said i saw or was it write to" for _ in range(3000)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
-    got = {r.doc_id: r.text for r in sanitise(docs).collect()}
-    assert got[0] == f"[NAME] said: {filler} write to [EMAIL]"
-    assert got[1] == "I saw [NAME], or was it zorbaxes?"
-    assert got[2] == texts[2]
-    words = {r.doc_id: [(w.start, w.end) for w in r.words] for r in findings(docs).filter("doc_id < 3").collect()}
-    assert words == {0: [(0, 6)], 1: [(6, 12)], 2: []}
+    for i, t in enumerate(texts):
+        if i < 15:
+            assert got[i] == f"[NAME] said: {filler} please write to [EMAIL] by day {i}"
+        elif i < 75:
+            assert got[i] == re.sub(r"box[0-9]+@mail.example", "[EMAIL]", t)
+        elif i not in (77, 78):
+            assert got[i] == t
+    assert got[77] == "Call [PHONE], card [CARD] or [IP]."
+    assert got[78] == "I saw [NAME], or was it zorbaxes?"
+    words = {r.doc_id: [(w.start, w.end) for w in r.words] for r in findings(docs).filter("doc_id IN (0, 20, 78)").collect()}
+    assert words == {0: [(0, 6)], 20: [], 78: [(6, 12)]}
+
+
+def _least_share(both, word, error):
+    """The least share of a word's documents for which ``both`` of them holding the item has at least this chance, by bisection."""
+    low, high = 0.0, 1.0
+    for _ in range(60):
+        p = (low + high) / 2
+        chance = sum(math.comb(word, k) * p ** k * (1 - p) ** (word - k) for k in range(both, word + 1))
+        low, high = (p, high) if chance < error else (low, p)
+    return low
+
+
+def test_disclosure_never_exceeds_the_exact_confidence_bound(spark):
+    cases = [(n_item, n_word, n_both) for n_item in (5, 20) for n_word in (1, 5, 12, 40) for n_both in (1, 4, 12, 20) if n_both <= min(n_item, n_word)]
+    table = spark.createDataFrame(cases, "n_item int, n_word int, n_both int")
+    scores = table.select("*", disclosure(5000, F.col("n_item"), F.col("n_word"), F.col("n_both"), 1000).alias("score")).collect()
+    for r in scores:
+        share = _least_share(r.n_both, r.n_word, ERROR / 1000)
+        exact = math.log(5000 * share / r.n_item) / math.log(5000 / r.n_item)
+        assert r.score <= exact + 1e-9
+        if r.n_both == r.n_word:
+            assert math.isclose(r.score, exact, rel_tol=1e-6)
+
+
+def test_words_equal_a_count_over_all_pairs(spark):
+    rng = random.Random(8)
+    texts = []
+    for i in range(900):
+        who = rng.randrange(12)
+        words = rng.choices([f"w{k}" for k in range(40)], k=6) + ([f"name{who}"] if rng.random() < 0.95 else [])
+        texts.append(" ".join(words) + (f" p{who}@mail.example" if who < 6 else f" n{i}"))
+    texts += texts[:50]
+    item = [set(re.findall(KINDS["email"].replace("(", "(?:"), t)) for t in texts]
+    words = [set(re.sub(r"\S+@\S+", "", t).split()) for t in texts]
+    once = {t: i for i, t in enumerate(texts) if item[i]}.values()
+    tests = sum(len(item[i]) * len(words[i]) for i in once)
+    expected = set()
+    for a in set().union(*item):
+        own = [i for i in once if a in item[i]]
+        for w in set().union(*(words[i] for i in own)):
+            both, n_word = sum(w in words[i] for i in own), sum(w in x for x in words)
+            alone = n_word - both
+            slack = min(both, alone * math.log(n_word / alone)) if alone else 0
+            share = math.log(both / n_word) - (math.log(tests / ERROR) + slack) / both
+            if 1 + share / math.log(len(texts) / len(own)) >= 0.5:
+                expected.add(w)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.word for r in disclosing_words(docs, generalise=0.5).collect()} == expected != set()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a@b.co"), (1, "a@b.co"), (None, "a@b.co")]])
