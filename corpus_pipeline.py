@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, root) and returns a DataFrame: the documents it
 keeps, with the columns they came with, or in the last stage their places in
-training sequences.
+training sequences. Every stage takes an empty table. Repeated rows are equal texts, of
+which one stays, and rows with a null id are kept unless a stage says otherwise.
 """
 
 from __future__ import annotations
@@ -18,28 +19,33 @@ from pairlens.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be found: null texts and those without a letter."""
+    """Drop documents in which no language can be found: null texts and those without a letter.
+
+    Where no document names its language there is nothing to learn from, and every text with a letter stays.
+    """
     model = language_mixture.train(docs)
+    if not model.languages:
+        return docs.filter(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return language_mixture.identify(docs, model).filter(F.size("result.languages") > 0).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space: the longest, then the one with the smallest id."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of every group linked by SimHash fingerprints."""
+    """Keep one document of every group linked by SimHash fingerprints, the one with the smallest id."""
     return simhash_dedup.drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data, and words that disclose it, in every text."""
+    """Replace personal data, and words that disclose it, in every text. No document goes."""
     return sanitise.sanitise(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Give every piece of a document its place in a sequence of 1024 tokens."""
+    """Give every piece of a document its place in a sequence of 1024 tokens; a text without characters still has its end token."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=False)
 
 
