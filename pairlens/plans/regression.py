@@ -29,6 +29,7 @@ from pairlens.functions import text as T
 from pairlens.operators import glm as G
 from pairlens.operators.joins import join_small
 from pairlens.operators.lines import resolved_lines
+from pairlens.operators.many_levels import ManyLevelFit
 from pairlens.sources import tables
 
 PREPARED_COLUMNS = ("line_id", "model", "dataset", "is_finetuned", "is_incorrect", "amendment_type",
@@ -389,9 +390,34 @@ def glm_cells(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _local_or_large(prepared: DataFrame, name: str, max_local_cells: int) -> SpecFit | ManyLevelFit:
+    """The fit of one specification: on collected covariate cells if there are at most ``max_local_cells``, else where they are."""
+    spec = SPECS[name]
+    rows = fit_rows(prepared, spec, False)
+    cells = G.collapse(rows, spec.variables).limit(max_local_cells + 1).toPandas()
+    if len(cells) <= max_local_cells:
+        return fit_spec(prepared, spec, cat=cells)
+    return ManyLevelFit(rows, spec.factor, spec.prefix, {"dataset": "dataset", "model": "model"}, {spec.factor: spec.reference, "dataset": REFERENCE_DATASET})
+
+
+def coefficients(prepared: DataFrame, name: str, max_local_cells: int = G.MAX_LOCAL_CELLS) -> DataFrame:
+    """Coefficients of one model; none for a design that does not determine them."""
+    fit = _local_or_large(prepared, name, max_local_cells)
+    if isinstance(fit, SpecFit):
+        return result_frame(prepared.sparkSession, G.coefficient_rows(fit.fit), COEF_SCHEMA)
+    return result_frame(prepared.sparkSession, [], COEF_SCHEMA) if fit.singular else fit.coefficients()
+
+
+def detailed_contrasts(prepared: DataFrame, max_local_cells: int = G.MAX_LOCAL_CELLS) -> DataFrame:
+    """Log-odds effect of treatment under each detailed context."""
+    fit = _local_or_large(prepared, "model_3", max_local_cells)
+    if isinstance(fit, SpecFit) or fit.singular:
+        return result_frame(prepared.sparkSession, contrast_rows(fit) if isinstance(fit, SpecFit) else [], DETAIL_CONTRAST_SCHEMA)
+    return fit.effects().withColumnRenamed("level", "amendment_type_detailed")
+
+
 def _coefficients(spark: SparkSession, root: str, spec: str) -> DataFrame:
-    sf = fit_spec(_prepared(spark, root), SPECS[spec])
-    return result_frame(spark, G.coefficient_rows(sf.fit), COEF_SCHEMA)
+    return coefficients(_prepared(spark, root), spec)
 
 
 def main_effects_model(spark: SparkSession, root: str) -> DataFrame:
@@ -434,8 +460,7 @@ def context_group_contrasts(spark: SparkSession, root: str) -> DataFrame:
 
 def detailed_context_contrasts(spark: SparkSession, root: str) -> DataFrame:
     """Log-odds treatment effect per detailed context from Model 3."""
-    sf = fit_spec(_prepared(spark, root), SPECS["model_3"])
-    return result_frame(spark, contrast_rows(sf), DETAIL_CONTRAST_SCHEMA)
+    return detailed_contrasts(_prepared(spark, root))
 
 
 def sycophancy_contrasts(spark: SparkSession, root: str) -> DataFrame:
