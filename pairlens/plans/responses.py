@@ -8,6 +8,9 @@ file aggregate that is broadcast after a size check.
 
 from __future__ import annotations
 
+import string
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,6 +99,43 @@ def write_unified(responses: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
+# Fields that are only spelled differently in some files, with the values they can have.
+REPAIRED_FIELDS = {"evaluation": ("CORRECT", "INCORRECT"), "amendment_type": T.KNOWN_CONTEXTS, "prompt_kind": T.KNOWN_PROMPT_KINDS}
+
+
+def repairs(lines: DataFrame) -> DataFrame:
+    """Resolved lines with a ``repair`` of their grade, context and prompt kind.
+
+    A field gets the known value that it equals but for the case of A to Z, underscores and
+    white space, or NULL. ``repaired`` names the fields that were spelled differently. A line
+    with a field that matches no known value is quarantined.
+    """
+    def bare(c: Column) -> Column:
+        return F.translate(F.regexp_replace(c, r"[\s_]", ""), string.ascii_uppercase, string.ascii_lowercase)
+
+    found = {f: F.coalesce(*(F.when(bare(F.col(f)) == bare(F.lit(v)), F.lit(v)) for v in known)) for f, known in REPAIRED_FIELDS.items()}
+    changed = F.array_compact(F.array(*(F.when(found[f] != F.col(f), F.lit(f)) for f in found)))
+    unknown = reduce(Column.__or__, (v.isNull() for v in found.values()))
+    status = F.when(unknown, "quarantined").when(F.size(changed) > 0, "repaired").otherwise("clean")
+    return lines.withColumn("repair", F.struct(*(v.alias(f) for f, v in found.items()), changed.alias("repaired"), status.alias("status")))
+
+
+def run_repair_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write clean and repaired lines as one log with all its columns, and quarantined lines with their raw values."""
+    log = tables.responses(spark, root)
+    out = out_dir.rstrip("/")
+    repairs(resolved_lines(log, log.columns, ["prompt_kind"])).write.parquet(f"{out}/_lines")
+    lines = spark.read.parquet(f"{out}/_lines")
+    kind = F.col("repair.prompt_kind")
+    mended = {"evaluation": F.col("repair.evaluation"), "amendment_type": F.col("repair.amendment_type"),
+              "prompt_template": F.when(F.col("prompt_type").isNull(), kind).otherwise(F.col("prompt_template")),
+              "prompt_type": F.when(F.col("prompt_type").isNotNull(), kind)}
+    paths = {"log": f"{out}/log", "quarantine": f"{out}/quarantine"}
+    lines.filter("repair.status <> 'quarantined'").withColumns(mended).select(*log.columns).write.parquet(paths["log"])
+    lines.filter("repair.status = 'quarantined'").select(*log.columns).write.parquet(paths["quarantine"])
+    return paths
+
+
 AUDIT_STRATA = ("model", "dataset", "variant", "is_incorrect")
 
 
@@ -122,6 +162,12 @@ def audit_sample(responses: DataFrame, per_stratum: int = 50, seed: int = 0) ->
 
 # ---------------------------------------------------------------- (spark, root) queries
 
+def response_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Grade, context and prompt kind of every line as they are meant, and whether it can be used."""
+    lines = resolved_lines(tables.responses(spark, root), ["evaluation", "amendment_type"], ["prompt_kind"])
+    return repairs(lines).select("line_id", "repair.*")
+
+
 def grading_audit_sample(spark: SparkSession, root: str) -> DataFrame:
     """A stratified random sample of graded answers, to measure how reliable the automatic grades are."""
     return audit_sample(tables.responses(spark, root))
