@@ -1,199 +1,233 @@
-"""Removing lines that stand in an earlier place already, exactly or but for a few edits.
-
-A line may differ from the earlier one by one edit for every ``min_chars``
-characters, and by ``max_edits`` at most.
-
-However k edits are spread over a line, they leave one run of at least
-(n - k) / (k + 1) characters untouched. Every line is indexed under hashes of short
-pieces, chosen so that two lines with such a run in common always share a piece:
-the piece with the smallest hash in each window that fits in the run. An edit
-moves a piece by one place at most, so the keys also hold where it stands and how long
-the line is, both roughly. Of the lines that share a key, those with about the same
-characters are compared in full.
+"""Removing lines that stand in an earlier place already, exactly or but for a few words.
+
+An edit inserts, deletes or replaces one word. Two lines are near when one takes at
+most one edit for every ``words_per_edit`` words of the longer, and ``max_edits`` at
+most, to become the other.
+
+Near lines are found by their deletion neighbourhood. Of three edits or fewer, one at
+most falls in the first words of a line or one at most in its last words. So both
+ends are indexed with each single word left out, and near lines always share
+such a variant. The number of variants does not depend on the length of a line. Lines with an
+equal variant are then compared in full.
+
+Which lines stay is settled in the order of their first places: a line goes if an
+earlier line that stays is near it.
 """
 
 from __future__ import annotations
 
-from functools import cache, reduce
+import re
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairlens.llm import bloom
+from pairlens.llm.skew import join_groups
 from pairlens.llm.storage import stored
-from pairlens.llm.texts import map_texts
-
-# Shorter lines must be equal to count as repeated: one edit makes another word of them.
-MIN_CHARS = 20
-# Enough for another word, number or date.
-MAX_EDITS = 8
-# Longer runs would only make rarer pieces.
-MAX_RUN = 64
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
-
-@cache
-def length_class(length: int, min_chars: int) -> tuple[int, int]:
-    """The shortest and the longest line of the class that holds this length; classes grow by a quarter."""
-    low = min_chars
-    while length > (high := low + max(low // 4, 1) - 1):
-        low = high + 1
-    return low, high
-
-
-@cache
-def pieces(low: int, high: int, min_chars: int, max_edits: int) -> tuple[int, int, int]:
-    """(piece, window, edits): the characters of a piece, the pieces of a window, and the most edits in that length class."""
-    edits = min(max_edits, high // min_chars)
-    run = min(-((k - n) // (k + 1)) for n, k in ((n, min(max_edits, n // min_chars)) for n in range(low, min(high, low + 2 * min_chars * max_edits) + 1)))
-    run = max(1, min(run, MAX_RUN))
-    piece = min(run, max(8, run * 5 // 9))
-    return piece, run - piece + 1, edits
-
-
-def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
-    """The smallest or largest of each ``width`` neighbours, doubling the width step by step."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = choose(values[:-step], values[step:])
-        done += step
-    return values
-
-
-def line_keys(lines: list[str], min_chars: int = MIN_CHARS, max_edits: int = MAX_EDITS) -> tuple[np.ndarray, np.ndarray]:
-    """(number of the line, key), sorted by number: two lines within the bound have a key in common."""
-    classes: dict[tuple[int, int], list[int]] = {}
-    for i, line in enumerate(lines):
-        if (n := len(line)) >= min_chars:
-            longest = n + min(max_edits, n // max(min_chars - 1, 1))  # of the lines this one may be compared with
-            low, high = own = length_class(n, min_chars)
-            classes.setdefault(own, []).append(i)
-            while longest > high:
-                low, high = own = length_class(high + 1, min_chars)
-                classes.setdefault(own, []).append(i)
-    numbers, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for (low, high), members in classes.items():
-        found = _class_keys([lines[i] for i in members], low, *pieces(low, high, min_chars, max_edits))
-        numbers.append(np.array(members)[found[0]])
-        keys.append(found[1])
-    number, key = np.concatenate(numbers), np.concatenate(keys)
-    order = np.lexsort((key, number))
-    number, key = number[order], key[order]
-    new = np.ones(len(key), bool)
-    new[1:] = (number[1:] != number[:-1]) | (key[1:] != key[:-1])
-    return number[new], key[new]
-
-
-def _class_keys(lines: list[str], low: int, piece: int, window: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of lines of one length class. Sums of characters times powers of ``BASE`` give all hashes in linear time."""
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64) + np.uint64(1)
-    lengths = np.array([len(x) for x in lines])
-    ends = np.cumsum(lengths)
-    number = np.repeat(np.arange(len(lines)), lengths)
-    powers = np.cumprod(np.append(np.uint64(1), np.full(len(codes), BASE, np.uint64)))
-    back = np.cumprod(np.append(np.uint64(1), np.full(len(codes), INVERSE, np.uint64)))
-    sums = np.append(np.uint64(0), np.cumsum(_mixed(codes) * powers[:-1]))
-    hashes = _mixed((sums[piece:] - sums[:-piece]) * back[:len(codes) - piece + 1])
-    smallest = _sliding(hashes, window, np.minimum)
-    inside = np.arange(len(smallest)) + window + piece - 1 <= ends[number[:len(smallest)]]
-    edge = np.zeros(window - 1, np.uint64)
-    chosen = np.flatnonzero(_sliding(np.concatenate([edge, np.where(inside, smallest, np.uint64(0)), edge]), window, np.maximum) == hashes)
-    number, place = number[chosen], chosen - (ends - lengths)[number[chosen]]
-    width = 8 * max(edits, 1)
-    salt = np.uint64(low)
-    keys = [_mixed(hashes[chosen] + _mixed(((place + moved) // width).astype(np.uint64) * np.uint64(BASE) + salt)) for moved in (0, edits)]
-    return np.concatenate([number, number]), np.concatenate(keys)
+
+WORDS_PER_EDIT = 10
+MAX_EDITS = 3
+# Entries of one variant that are joined in one task with all others of that variant.
+BLOCK = 1000
+# Scripts written without spaces: each character counts as a word.
+UNSPACED = re.compile(r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff])")
+
+
+def words(line: str) -> list[str]:
+    """The words of a line; white space only separates them."""
+    return line.split() if line.isascii() else UNSPACED.sub(r" \1 ", line).split()
+
+
+def within(a: list[str], b: list[str], edits: int) -> bool:
+    """Can ``a`` become ``b`` by that many insertions, deletions and replacements of words?"""
+    if abs(len(a) - len(b)) > edits:
+        return False
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[i:], b[i:]
+    if not a or not b:
+        return True  # what is left is the difference in length
+    return edits > 0 and (within(a[1:], b[1:], edits - 1) or within(a[1:], b, edits - 1) or within(a, b[1:], edits - 1))
+
+
+def _hashes(values: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(values, dtype=object)) if values else np.empty(0, np.uint64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (values ^ (values >> np.uint64(29))) * np.uint64(0x165667B19E3779F9)
+    return values ^ (values >> np.uint64(29))
+
 
+def variant_keys(lines: list[list[str]], span: int) -> np.ndarray:
+    """Hashes of the first and of the last ``span`` words of every line without one of them: ``2 * span`` a line."""
+    ends = _hashes([w for line in lines for w in line[:span] + line[-span:]]).reshape(-1, 2, span)
+    powers = np.cumprod(np.full(span, 0x9E3779B97F4A7C15, np.uint64))
+    before = np.cumsum(ends * powers, axis=2) - ends * powers
+    moved = ends[:, :, 1:] * powers[:-1]
+    after = np.zeros_like(ends)
+    after[:, :, :-1] = np.cumsum(moved[:, :, ::-1], axis=2)[:, :, ::-1]
+    return _mixed(before + after + np.array([[[1], [2]]], np.uint64)).reshape(len(lines), 2 * span)
 
-def character_counts(lines: list[str]) -> np.ndarray:
-    """How often characters of 16 kinds stand in each line, modulo 16, in four bits each. An edit changes two counts by one at most."""
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+
+def word_counts(lines: list[list[str]]) -> np.ndarray:
+    """How often words of 16 kinds stand in each line, modulo 16, in four bits each. An edit changes two counts by one at most."""
     number = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
-    counts = np.bincount(number * 16 + (_mixed(codes) >> np.uint64(60)).astype(np.int64), minlength=16 * len(lines)).reshape(-1, 16)
+    kinds = (_hashes([w for line in lines for w in line]) >> np.uint64(60)).astype(np.int64)
+    counts = np.bincount(number * 16 + kinds, minlength=16 * len(lines)).reshape(-1, 16)
     return ((counts & 15).astype(np.uint64) << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
 
 
 def _counts_apart(a: str, b: str) -> Column:
-    """The least sum of differences that two columns of character counts allow."""
+    """The least sum of differences that two columns of word counts allow."""
     apart = [(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15) + 16) % 16 for i in range(16)]
     return reduce(Column.__add__, (F.least(d, 16 - d) for d in apart))
 
 
-def _line_hash(line: str) -> int:
-    """As Spark's ``xxhash64`` has it."""
-    return xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
+def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, line, value, hash) of every line that is not blank, in documents with an id."""
+    known = docs.filter(docs[doc_id].isNotNull()).select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
+    return known.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "value")).filter(
+        F.col("value").rlike(r"\S")).withColumn("hash", F.xxhash64("value"))
 
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
+def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_edit: int = WORDS_PER_EDIT,
                    max_edits: int = MAX_EDITS) -> DataFrame:
-    """(doc_id, line): places of the lines that repeat an earlier one, counted from 0 in each text.
+    """(doc_id, line, hash): places of the lines that repeat an earlier one, counted from 0 in each text.
 
     Earlier means a smaller document id, then a smaller line number. Blank lines
     are never repeated. Rows with a null id and null texts have no lines here.
+    ``hash`` tells lines apart where several rows share an id.
     """
-    known = docs.filter(docs[doc_id].isNotNull()).select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
-    values = known.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "value")).filter(F.col("value").rlike(r"\S"))
-    lines = stored(values.select("doc_id", "line", F.xxhash64("value").alias("hash")), "lines")
-    first = stored(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n")), "distinct-lines")
-    exact = (lines.join(first.filter("n > 1").select("hash", "place"), "hash")
-             .filter(F.struct("doc_id", "line") > F.col("place")).select("doc_id", "line"))
-    near = _near_earlier(known, values, first, min_chars, max_edits)
-    copies = lines.join(near, "hash", "left_semi").select("doc_id", "line")
-    return exact.union(copies).distinct()
-
-
-def _near_earlier(docs: DataFrame, values: DataFrame, first: DataFrame, min_chars: int, max_edits: int) -> DataFrame:
-    """Hashes of the lines that are within the bound of another line whose first place is earlier."""
-    def keyed(texts):
-        lines = [[x for x in set((t or "").split("\n")) if len(x) >= min_chars and x.strip()] for t in texts]
-        every = [x for own in lines for x in own]
-        number, key = line_keys(every, min_chars, max_edits)
-        hashes = np.array([_line_hash(x) for x in every], dtype=np.uint64)
-        # Keys of a text stand together, as its lines do.
-        ends = np.searchsorted(number, np.cumsum([0] + [len(own) for own in lines]))
-        entries = pa.StructArray.from_arrays([pa.array(key.view(np.int64)), pa.array(hashes[number].view(np.int64)),
-                                                pa.array(character_counts(every)[number].view(np.int64))], names=["key", "hash", "counts"])
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)], names=["keys"])
-
-    keys = map_texts(docs, keyed, "struct<keys: array<struct<key:bigint, hash:bigint, counts:bigint>>>", keep=["doc_id"]).select(F.inline("result.keys"))
-    groups = keys.repartition("key").groupBy("key").agg(F.collect_set(F.struct("hash", "counts")).alias("lines")).filter(F.size("lines") > 1)
-    groups = stored(groups.select("key", F.inline("lines")), "shared-keys")
-
-    others = groups.select("key", F.col("hash").alias("other_hash"), F.col("counts").alias("other_counts"))
-    pairs = groups.join(others, "key").filter((F.col("hash") < F.col("other_hash")) & (_counts_apart("counts", "other_counts") <= 2 * max_edits))
-    pairs = stored(pairs.select("hash", "other_hash").distinct(), "similar-pairs")
-    similar = stored(pairs.select(F.explode(F.array("hash", "other_hash")).alias("hash")).distinct(), "similar")
-    bits = bloom.filter_bits(similar.count())
-    listed = values.select(F.xxhash64("value").alias("hash"), "value")
-    maybe = bloom.mark(listed, F.col("hash"), bloom.membership_filter(similar, "hash", bits), bits).filter("maybe").select("row.*")
-    texts = maybe.join(similar, "hash", "left_semi").dropDuplicates(["hash"])
-    texts = stored(texts.join(first.select("hash", "place"), "hash"), "similar-lines")
-    both = pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other_hash"), F.col("value").alias("other"), F.col("place").alias("other_place")), "other_hash")
-    longer = F.greatest(F.length("value"), F.length("other"))
-    bound = F.least(F.lit(max_edits), F.floor(longer / min_chars).cast("int"))
-    return both.filter(F.call_function("levenshtein", F.col("value"), F.col("other"), bound) >= 0).select(
-        F.when(F.col("place") < F.col("other_place"), F.col("other_hash")).otherwise(F.col("hash")).alias("hash")).distinct()
-
-
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
+    if not 0 <= max_edits <= 3 or words_per_edit < 3:
+        raise ValueError("max_edits must be 0 to 3 and words_per_edit 3 or more")
+    lines = _lines(docs, doc_id, text)
+    distinct = stored(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.first("value").alias("value"),
+                                                F.count("*").alias("n")), "distinct-lines")
+    near = _near_earlier(distinct, words_per_edit, max_edits) if max_edits else distinct.select("hash").limit(0)
+    verdicts = distinct.join(near.withColumn("near", F.lit(True)), "hash", "left").filter("near OR n > 1")
+    verdicts = stored(verdicts.select("hash", "n", F.when(F.col("near").isNull(), F.col("place")).alias("stays")), "repeated-lines")
+    maybe, _ = bloom.split(lines.select("doc_id", "line", "hash"), "hash", verdicts)
+    found = join_groups(maybe, verdicts, "hash", "n", distinct.agg(F.sum("n")).first()[0] or 0)
+    return found.filter(F.col("stays").isNull() | (F.struct("doc_id", "line") > F.col("stays"))).select("doc_id", "line", "hash").distinct()
+
+
+def _near_earlier(distinct: DataFrame, words_per_edit: int, max_edits: int) -> DataFrame:
+    """Hashes of the lines that are near an earlier line that stays."""
+    span = words_per_edit - 1  # the shortest line that can be near another has so many words
+
+    def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            split = [words(x) for x in batch.column("value").to_pylist()]
+            long = [i for i, line in enumerate(split) if len(line) >= span]
+            keys = variant_keys([split[i] for i in long], span)
+            hashes = np.asarray(batch.column("hash"))[long]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(hashes, 2 * span))], names=["key", "hash"])
+
+    keys = distinct.select("hash", "value").mapInArrow(variants, "key bigint, hash bigint")
+    shared = stored(keys.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_keys, "key bigint, hash bigint"), "shared-variants")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = word_counts([words(x) for x in batch.column("value").to_pylist()])
+            yield batch.append_column("counts", pa.array(counts.view(np.int64)))
+
+    members = distinct.join(shared.select("hash").distinct(), "hash", "left_semi").select("hash", "place", "value")
+    # Numbers in the order of first places: a smaller one is an earlier line.
+    ordered = members.orderBy("place", "hash").select(F.monotonically_increasing_id().alias("id"), "hash", "value")
+    ordered = stored(ordered.mapInArrow(counted, "id bigint, hash bigint, value string, counts bigint"), "ordered-lines")
+    entries = stored(shared.join(ordered.select("hash", "id", "counts"), "hash").select("key", "id", "counts"), "variant-entries")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """Of candidate pairs (earlier, later), those that are near."""
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                both = [(words(a), words(b)) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())]
+                close = [within(a, b, min(max_edits, max(len(a), len(b)) // words_per_edit)) for a, b in both]
+                yield batch.select(["earlier", "later"]).filter(pa.array(close, pa.bool_()))
+
+        texts = pairs.distinct().join(ordered.select(F.col("id").alias("earlier"), F.col("value").alias("a")), "earlier")
+        return texts.join(ordered.select(F.col("id").alias("later"), F.col("value").alias("b")), "later").select(
+            "earlier", "later", "a", "b").mapInArrow(compare, "earlier bigint, later bigint")
+
+    removed = []
+    left = entries.count()
+    while left:
+        # The first line of all its variants stays for certain. What is near it goes, so large groups of copies shrink to a few lines.
+        firsts = stored(entries.groupBy("key").agg(F.min(F.struct("id", "counts")).alias("first"), F.count("*").alias("n")), "first-entries")
+        led = stored(join_groups(entries, firsts, "key", "n", left).select("key", "id", "counts", F.col("first.id").alias("earlier"), F.col("first.counts").alias("others")), "led-entries")
+        certain = stored(led.groupBy("id").agg(F.max("earlier").alias("last"), F.min("earlier").alias("least")).filter("least = id").select("id"), "certain-lines")
+        pairs = led.filter((F.col("earlier") < F.col("id")) & (_counts_apart("counts", "others") <= 2 * max_edits)).select("earlier", F.col("id").alias("later"))
+        gone = stored(near(pairs.join(certain.withColumnRenamed("id", "earlier"), "earlier", "left_semi")).select(F.col("later").alias("id")).distinct(), "near-first")
+        removed.append(gone)
+        entries = stored(entries.join(certain.union(gone), "id", "left_anti").select("key", "id", "counts"), "variant-entries")
+        before, left = left, entries.count()
+        if 2 * left > before:
+            break
+    if left:
+        removed.append(_settled(stored(near(_pairs(entries, left, max_edits)), "near-lines")))
+    return reduce(DataFrame.union, removed, ordered.select("id").limit(0)).join(ordered.select("id", "hash"), "id").select("hash")
+
+
+def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, those whose key occurs more than once. Holds one row over from batch to batch."""
+    held, again = None, False  # the last row so far, and whether its key has occurred before it
+    for batch in batches:
+        rows = np.stack([np.asarray(c) for c in batch.columns])
+        if held is not None:
+            rows = np.concatenate([held, rows], axis=1)
+        if not rows.shape[1]:
+            continue
+        same = rows[0, 1:] == rows[0, :-1]
+        keep = np.append(same, False) | np.insert(same, 0, again)
+        held, again = rows[:, -1:], bool(same[-1]) if len(same) else again
+        rows = rows[:, :-1][:, keep[:-1]]
+        yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["key", "hash"])
+    if held is not None and again:
+        yield pa.RecordBatch.from_arrays([pa.array(r) for r in held], names=["key", "hash"])
+
+
+def _pairs(entries: DataFrame, total: int, max_edits: int) -> DataFrame:
+    """Pairs (earlier, later) under one key whose word counts allow them to be near; frequent keys are dealt out in blocks."""
+    sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).filter("n > 1")
+    dealt = join_groups(entries, stored(sizes, "variant-sizes"), "key", "n", total)
+    one = dealt.select("key", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), F.col("id").alias("earlier"), "counts")
+    all_blocks = dealt.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("id").alias("later"), F.col("counts").alias("others"))
+    return one.join(all_blocks, ["key", "block"]).filter(
+        (F.col("earlier") < F.col("later")) & (_counts_apart("counts", "others") <= 2 * max_edits)).select("earlier", "later")
+
+
+def _settled(links: DataFrame) -> DataFrame:
+    """Ids of the lines that go: each has a link to an earlier line that stays. Takes a round for every two links of the longest chain."""
+    removed = links.select(F.col("later").alias("id")).limit(0)
+    while not links.isEmpty():
+        stay = links.select("earlier").join(links.select(F.col("later").alias("earlier")), "earlier", "left_anti").distinct()
+        gone = stored(links.join(stay, "earlier", "left_semi").select(F.col("later").alias("id")).distinct(), "near-lines-gone")
+        removed = removed.union(gone)
+        open_links = links.join(gone.withColumnRenamed("id", "later"), "later", "left_anti")
+        links = stored(open_links.join(gone.withColumnRenamed("id", "earlier"), "earlier", "left_anti").select("earlier", "later"), "near-lines")
+    return removed
+
+
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words_per_edit: int = WORDS_PER_EDIT,
                         max_edits: int = MAX_EDITS) -> DataFrame:
     """(doc_id, text, n_lines, n_removed) for every document; the text lacks its repeated lines.
 
-    A null text stays null, with no lines.
+    A null text stays null, with no lines. Rows that share an id are treated each by
+    its own lines; a row delivered twice keeps the same lines twice. Documents without a
+    repeated line pass straight through.
     """
-    removed = repeated_lines(docs, doc_id, text, min_chars, max_edits).groupBy("doc_id").agg(F.collect_list("line").alias("removed"))
-    joined = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text")).join(removed, "doc_id", "left")
+    removed = stored(repeated_lines(docs, doc_id, text, words_per_edit, max_edits).groupBy("doc_id").agg(
+        F.collect_list(F.struct("line", "hash")).alias("removed")), "lines-to-remove")
+    rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
+    changed, clear = bloom.split(rows, "doc_id", removed)
+    rows = clear.withColumn("removed", F.lit(None).cast(removed.schema["removed"].dataType)).unionByName(changed.join(removed, "doc_id", "left"))
     lines = F.split("text", "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")
-    return joined.select("doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"),
-                         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+    kept = F.filter(lines, lambda value, i: ~F.array_contains("removed", F.struct(i.alias("line"), F.xxhash64(value).alias("hash"))))
+    kept = F.when(F.col("removed").isNull(), lines).otherwise(kept)
+    return rows.select("doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+                       F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.coalesce(F.size(lines) - F.size(kept), F.lit(0)).alias("n_removed"))

@@ -1,52 +1,63 @@
-"""Repeated lines against comparing every line with all earlier ones."""
+"""Repeated lines against comparing every line with all earlier ones that stay."""
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from pairlens.llm.line_dedup import drop_repeated_lines, line_keys, repeated_lines
+from pairlens.llm import line_dedup
+from pairlens.llm.line_dedup import drop_repeated_lines, repeated_lines, variant_keys, within
 
 
-def _within(a, b, bound):
-    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    a, b = a[i:], b[i:]
-    if not a or not b or abs(len(a) - len(b)) > bound:
-        return len(a) + len(b) <= bound
-    return bound > 0 and any(_within(x, y, bound - 1) for x, y in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
 
 
-def _near(a, b, min_chars, max_edits):
-    bound = min(max_edits, max(len(a), len(b)) // min_chars)
-    return min(len(a), len(b)) >= min_chars and _within(a, b, bound)
-
-
-def _expected(docs, max_edits, min_chars=20):
+def _expected(docs, max_edits):
+    """Places of repeated lines: a line stays if no earlier line that stays is near it."""
     first, places = {}, []
     for name, text in sorted((d for d in docs if d[0] is not None), key=lambda d: d[0]):
         for i, line in enumerate((text or "").split("\n")):
             if line.strip():
                 places.append((name, i, line))
                 first.setdefault(line, (name, i))
-    near = {a for a in first for b in first if first[b] < first[a] and _near(a, b, min_chars, max_edits)}
-    return {(name, i) for name, i, line in places if first[line] < (name, i) or line in near}
-
-
-@pytest.mark.parametrize("max_edits", [1, 8])
-def test_matches_all_earlier_lines(spark, max_edits):
+    stays = []
+    for line in sorted(first, key=first.get):
+        a = line.split()
+        if not any(_distance(a, b) <= min(max_edits, max(len(a), len(b)) // 10) for b in stays if max(len(a), len(b)) >= 10):
+            stays.append(a)
+        else:
+            first[line] = None
+    return {(name, i) for name, i, line in places if first[line] is None or first[line] < (name, i)}
+
+
+def _edited(rng, line, edits):
+    line = line.split()
+    for _ in range(edits):
+        i = rng.randrange(len(line) + 1)
+        line = rng.choice([line[:i] + ["new"] + line[i:], line[:i] + line[i + 1:], line[:i] + [rng.choice("xyz")] + line[i + 1:]])
+    return " ".join(line)
+
+
+@pytest.mark.parametrize("max_edits, block", [(0, 1000), (1, 1000), (3, 1000), (3, 4)])
+def test_matches_all_earlier_lines(spark, monkeypatch, max_edits, block):
+    monkeypatch.setattr(line_dedup, "BLOCK", block)
     rng = random.Random(10)
-    lines = ["".join(rng.choices("ab é中", k=rng.randint(1, 60))) for _ in range(60)]
-    for _ in range(300):
-        line = rng.choice(lines[-80:])
-        for _ in range(rng.choice([0, 1, 1, 2])):
-            i = rng.randrange(len(line) + 1)
-            line = rng.choice([line[:i] + "x" + line[i:], line[:i] + line[i + 1:], line[:i] + "y" + line[i + 1:]])
-        lines.append(line)
+    lines = [" ".join(rng.choices(["a", "b", "é", "long", "word"], k=rng.randint(1, 45))) for _ in range(40)]
+    for _ in range(320):  # chains of edits, so that many lines are near a line that goes
+        lines.append(_edited(rng, rng.choice(lines[-60:]), rng.choice([0, 1, 1, 2, 3])))
     rng.shuffle(lines)
-    docs = [(i, "\n".join(lines[3 * i:3 * i + 3])) for i in range(120)] + [(500, None), (501, ""), (502, "\n \n\n"), (503, lines[0] + "\r"), (None, lines[0])]
+    docs = [(i, "\n".join(lines[3 * i:3 * i + 3])) for i in range(120)] + [(500, None), (501, ""), (502, "\n \n\n"), (None, lines[0])]
     table = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id bigint, text string, line int")
     expected = _expected(docs, max_edits)
-    assert {tuple(r) for r in repeated_lines(table, max_edits=max_edits).collect()} == expected
-    assert len(expected) > 100
+    assert {(r.doc_id, r.line) for r in repeated_lines(table, max_edits=max_edits).collect()} == expected
+    assert len(expected) > 50
     got = {r.doc_id: r for r in drop_repeated_lines(table, max_edits=max_edits).collect()}
     assert len(got) == len(docs)
     for name, text in docs[:-1]:
@@ -61,24 +72,35 @@ def test_repeated_rows_and_empty_tables(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "alpha\nbeta"), (1, "delta\nepsilon"), (2, "beta\nzeta")], "doc_id bigint, text string")
+    assert sorted(r.text for r in drop_repeated_lines(docs).collect()) == ["alpha\nbeta", "delta\nepsilon", "zeta"]
+
+
 def test_lines_with_another_word_number_or_date_are_repeated(spark):
-    lines = ["The meeting of the board took place on 2021-03-14 in the large hall of the old town house, and everybody who had been asked to come was there",
-             "The meeting of the board took place on 2022-11-25 in the large hall of the old town house, and everybody who had been asked to come was there",
-             "The meeting of the group took place on 2021-03-14 in the large hall of the old town house, and everybody who had been asked to come was there",
-             "The committee has never met in that hall, and nobody could say on which day it would do so"]
+    lines = ["The meeting of the board took place on 2021-03-14 in the large hall of the old town house",
+             "The meeting of the board took place on 2022-11-25 in the large hall of the old town house",
+             "The committee has never met in that hall, and nobody could say on which day it would do so",
+             "一二三四五六七八九十甲乙丙丁", "一二三四五六七八九十甲乙丙戊"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
-    assert sorted(r.doc_id for r in repeated_lines(docs, max_edits=8).collect()) == [1, 2]
-    assert repeated_lines(docs, max_edits=1).count() == 0
+    assert sorted(r.doc_id for r in repeated_lines(docs).collect()) == [1, 4]
 
 
-def test_lines_within_the_bound_share_a_key():
+def test_near_lines_share_a_variant():
     rng = random.Random(11)
-    for _ in range(1500):
-        line = "".join(rng.choices("abcdefgh ", k=rng.choice([20, 24, 25, 39, 40, 60, 99, 160, 161, 400, 1500]) + rng.randint(0, 5)))
-        other = line
-        for _ in range(min(8, len(line) // 20)):
-            i = rng.randrange(len(other))
-            other = other[:i] + rng.choice(["", "x", "xy"]) + other[i + 1:]
-        if min(len(line), len(other)) >= 20:
-            number, key = line_keys([line, other])
-            assert set(key[number == 0]) & set(key[number == 1]), (line, other)
+    for _ in range(2000):
+        line = " ".join(str(rng.randrange(50)) for _ in range(rng.choice([10, 11, 19, 20, 21, 29, 30, 31, 80])))
+        a, b = line.split(), _edited(rng, line, min(3, len(line.split()) // 10)).split()
+        edits = min(3, max(len(a), len(b)) // 10)
+        assert within(a, b, edits) == (_distance(a, b) <= edits)
+        if within(a, b, edits):
+            one, other = variant_keys([a, b], 9)
+            assert set(one) & set(other), (a, b)
+
+
+def test_keys_that_occur_once_are_dropped_across_batches():
+    keys = np.array([1, 2, 2, 3, 4, 4, 4, 5, 6, 6])
+    for cuts in ([3], [2, 5, 6], [1, 2, 3, 4, 5, 6, 7, 8, 9], [0, 10]):
+        batches = [pa.RecordBatch.from_arrays([pa.array(k), pa.array(k)], names=["key", "hash"]) for k in np.split(keys, cuts)]
+        found = [k for b in line_dedup._repeated_keys(iter(batches)) for k in b.column("key").to_pylist()]
+        assert found == [2, 2, 4, 4, 4, 6, 6]
