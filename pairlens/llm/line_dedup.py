@@ -74,18 +74,16 @@ def variant_keys(lines: list[list[str]], span: int) -> np.ndarray:
     return _mixed(before + after + np.array([[[1], [2]]], np.uint64)).reshape(len(lines), 2 * span)
 
 
-def word_counts(lines: list[list[str]]) -> np.ndarray:
-    """How often words of 16 kinds stand in each line, modulo 16, in four bits each. An edit changes two counts by one at most."""
-    number = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
-    kinds = (_hashes([w for line in lines for w in line]) >> np.uint64(60)).astype(np.int64)
-    counts = np.bincount(number * 16 + kinds, minlength=16 * len(lines)).reshape(-1, 16)
-    return ((counts & 15).astype(np.uint64) << (4 * np.arange(16, dtype=np.uint64))).sum(axis=1, dtype=np.uint64)
+def word_parities(lines: list[list[str]]) -> np.ndarray:
+    """For words of 64 kinds, a bit for each kind that stands in the line an odd number of times. An edit changes two bits at most."""
+    bits = np.uint64(1) << (_hashes([w for line in lines for w in line]) >> np.uint64(58))
+    ends = np.cumsum([0] + [len(x) for x in lines])
+    before = np.append(np.uint64(0), np.bitwise_xor.accumulate(bits))
+    return before[ends[1:]] ^ before[ends[:-1]]
 
 
-def _counts_apart(a: str, b: str) -> Column:
-    """The least sum of differences that two columns of word counts allow."""
-    apart = [(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15) + 16) % 16 for i in range(16)]
-    return reduce(Column.__add__, (F.least(d, 16 - d) for d in apart))
+def _may_be_near(a: str, b: str, max_edits: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= 2 * max_edits
 
 
 def _lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -131,16 +129,16 @@ def _near_earlier(distinct: DataFrame, words_per_edit: int, max_edits: int) -> D
     keys = distinct.select("hash", "value").mapInArrow(variants, "key bigint, hash bigint")
     shared = stored(keys.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_keys, "key bigint, hash bigint"), "shared-variants")
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = word_counts([words(x) for x in batch.column("value").to_pylist()])
-            yield batch.append_column("counts", pa.array(counts.view(np.int64)))
+            parities = word_parities([words(x) for x in batch.column("value").to_pylist()])
+            yield batch.append_column("parities", pa.array(parities.view(np.int64)))
 
     members = distinct.join(shared.select("hash").distinct(), "hash", "left_semi").select("hash", "place", "value")
     # Numbers in the order of first places: a smaller one is an earlier line.
     ordered = members.orderBy("place", "hash").select(F.monotonically_increasing_id().alias("id"), "hash", "value")
-    ordered = stored(ordered.mapInArrow(counted, "id bigint, hash bigint, value string, counts bigint"), "ordered-lines")
-    entries = stored(shared.join(ordered.select("hash", "id", "counts"), "hash").select("key", "id", "counts"), "variant-entries")
+    ordered = stored(ordered.mapInArrow(with_parities, "id bigint, hash bigint, value string, parities bigint"), "ordered-lines")
+    entries = stored(shared.join(ordered.select("hash", "id", "parities"), "hash").select("key", "id", "parities"), "variant-entries")
 
     def near(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs (earlier, later), those that are near."""
@@ -158,13 +156,13 @@ def _near_earlier(distinct: DataFrame, words_per_edit: int, max_edits: int) -> D
     left = entries.count()
     while left:
         # The first line of all its variants stays for certain. What is near it goes, so large groups of copies shrink to a few lines.
-        firsts = stored(entries.groupBy("key").agg(F.min(F.struct("id", "counts")).alias("first"), F.count("*").alias("n")), "first-entries")
-        led = stored(join_groups(entries, firsts, "key", "n", left).select("key", "id", "counts", F.col("first.id").alias("earlier"), F.col("first.counts").alias("others")), "led-entries")
+        firsts = stored(entries.groupBy("key").agg(F.min(F.struct("id", "parities")).alias("first"), F.count("*").alias("n")), "first-entries")
+        led = stored(join_groups(entries, firsts, "key", "n", left).select("key", "id", "parities", F.col("first.id").alias("earlier"), F.col("first.parities").alias("others")), "led-entries")
         certain = stored(led.groupBy("id").agg(F.max("earlier").alias("last"), F.min("earlier").alias("least")).filter("least = id").select("id"), "certain-lines")
-        pairs = led.filter((F.col("earlier") < F.col("id")) & (_counts_apart("counts", "others") <= 2 * max_edits)).select("earlier", F.col("id").alias("later"))
+        pairs = led.filter((F.col("earlier") < F.col("id")) & _may_be_near("parities", "others", max_edits)).select("earlier", F.col("id").alias("later"))
         gone = stored(near(pairs.join(certain.withColumnRenamed("id", "earlier"), "earlier", "left_semi")).select(F.col("later").alias("id")).distinct(), "near-first")
         removed.append(gone)
-        entries = stored(entries.join(certain.union(gone), "id", "left_anti").select("key", "id", "counts"), "variant-entries")
+        entries = stored(entries.join(certain.union(gone), "id", "left_anti").select("key", "id", "parities"), "variant-entries")
         before, left = left, entries.count()
         if 2 * left > before:
             break
@@ -192,13 +190,13 @@ def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _pairs(entries: DataFrame, total: int, max_edits: int) -> DataFrame:
-    """Pairs (earlier, later) under one key whose word counts allow them to be near; frequent keys are dealt out in blocks."""
+    """Pairs (earlier, later) under one key whose words allow them to be near; frequent keys are dealt out in blocks."""
     sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).filter("n > 1")
     dealt = join_groups(entries, stored(sizes, "variant-sizes"), "key", "n", total)
-    one = dealt.select("key", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), F.col("id").alias("earlier"), "counts")
-    all_blocks = dealt.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("id").alias("later"), F.col("counts").alias("others"))
+    one = dealt.select("key", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), F.col("id").alias("earlier"), "parities")
+    all_blocks = dealt.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("id").alias("later"), F.col("parities").alias("others"))
     return one.join(all_blocks, ["key", "block"]).filter(
-        (F.col("earlier") < F.col("later")) & (_counts_apart("counts", "others") <= 2 * max_edits)).select("earlier", "later")
+        (F.col("earlier") < F.col("later")) & _may_be_near("parities", "others", max_edits)).select("earlier", "later")
 
 
 def _settled(links: DataFrame) -> DataFrame:

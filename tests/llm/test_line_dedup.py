@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pairlens.llm import line_dedup
-from pairlens.llm.line_dedup import drop_repeated_lines, repeated_lines, variant_keys, within
+from pairlens.llm.line_dedup import drop_repeated_lines, repeated_lines, variant_keys, within, word_parities
 
 
 def _distance(a, b):
@@ -96,6 +96,8 @@ def test_near_lines_share_a_variant():
         if within(a, b, edits):
             one, other = variant_keys([a, b], 9)
             assert set(one) & set(other), (a, b)
+            one, other = word_parities([a, b])
+            assert int(one ^ other).bit_count() <= 2 * edits
 
 
 def test_keys_that_occur_once_are_dropped_across_batches():
