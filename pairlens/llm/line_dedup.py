@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pairlens.llm import bloom
 from pairlens.llm.skew import join_groups
 from pairlens.llm.storage import stored
+from pairlens.llm.texts import text_slices
 
 WORDS_PER_EDIT = 10
 MAX_EDITS = 3
@@ -119,7 +120,7 @@ def _near_earlier(distinct: DataFrame, words_per_edit: int, max_edits: int) -> D
     span = words_per_edit - 1  # the shortest line that can be near another has so many words
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "value")):
             split = [words(x) for x in batch.column("value").to_pylist()]
             long = [i for i, line in enumerate(split) if len(line) >= span]
             keys = variant_keys([split[i] for i in long], span)
@@ -130,11 +131,11 @@ def _near_earlier(distinct: DataFrame, words_per_edit: int, max_edits: int) -> D
     shared = stored(keys.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_keys, "key bigint, hash bigint"), "shared-variants")
 
     def with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "value")):
             parities = word_parities([words(x) for x in batch.column("value").to_pylist()])
             yield batch.append_column("parities", pa.array(parities.view(np.int64)))
 
-    members = distinct.join(shared.select("hash").distinct(), "hash", "left_semi").select("hash", "place", "value")
+    members = _found(distinct.select("hash", "place", "value"), "hash", shared.select("hash"))
     # Numbers in the order of first places: a smaller one is an earlier line.
     ordered = members.orderBy("place", "hash").select(F.monotonically_increasing_id().alias("id"), "hash", "value")
     ordered = stored(ordered.mapInArrow(with_parities, "id bigint, hash bigint, value string, parities bigint"), "ordered-lines")
@@ -143,20 +144,22 @@ def _near_earlier(distinct: DataFrame, words_per_edit: int, max_edits: int) -> D
     def near(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs (earlier, later), those that are near."""
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                both = [(words(a), words(b)) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())]
+            for batch in (part for whole in batches for part in text_slices(whole, "a")):
+                both = ((words(a), words(b)) for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()))
                 close = [within(a, b, min(max_edits, max(len(a), len(b)) // words_per_edit)) for a, b in both]
                 yield batch.select(["earlier", "later"]).filter(pa.array(close, pa.bool_()))
 
-        texts = pairs.distinct().join(ordered.select(F.col("id").alias("earlier"), F.col("value").alias("a")), "earlier")
-        return texts.join(ordered.select(F.col("id").alias("later"), F.col("value").alias("b")), "later").select(
+        pairs = stored(pairs.distinct(), "line-pairs")
+        texts = _found(ordered.select("id", "value"), "id", pairs.select(F.explode(F.array("earlier", "later")).alias("id")))
+        both = pairs.join(texts.select(F.col("id").alias("earlier"), F.col("value").alias("a")), "earlier")
+        return both.join(texts.select(F.col("id").alias("later"), F.col("value").alias("b")), "later").select(
             "earlier", "later", "a", "b").mapInArrow(compare, "earlier bigint, later bigint")
 
     removed = []
     left = entries.count()
     while left:
         # The first line of all its variants stays for certain. What is near it goes, so large groups of copies shrink to a few lines.
-        firsts = stored(entries.groupBy("key").agg(F.min(F.struct("id", "parities")).alias("first"), F.count("*").alias("n")), "first-entries")
+        firsts = stored(entries.groupBy("key").agg(F.min(F.struct("id", "parities")).alias("first"), F.count("*").alias("n")).filter("n > 1"), "first-entries")
         led = stored(join_groups(entries, firsts, "key", "n", left).select("key", "id", "parities", F.col("first.id").alias("earlier"), F.col("first.parities").alias("others")), "led-entries")
         certain = stored(led.groupBy("id").agg(F.max("earlier").alias("last"), F.min("earlier").alias("least")).filter("least = id").select("id"), "certain-lines")
         pairs = led.filter((F.col("earlier") < F.col("id")) & _may_be_near("parities", "others", max_edits)).select("earlier", F.col("id").alias("later"))
@@ -164,13 +167,19 @@ def _near_earlier(distinct: DataFrame, words_per_edit: int, max_edits: int) -> D
         removed.append(gone)
         entries = stored(entries.join(certain.union(gone), "id", "left_anti").select("key", "id", "parities"), "variant-entries")
         before, left = left, entries.count()
-        if 2 * left > before:
+        if 10 * left > 9 * before:
             break
     if left:
         removed.append(_settled(stored(near(_pairs(entries, left, max_edits)), "near-lines")))
     return reduce(DataFrame.union, removed, ordered.select("id").limit(0)).join(ordered.select("id", "hash"), "id").select("hash")
 
 
+def _found(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among ``keys``; most of the others are left out before the shuffle."""
+    keys = stored(keys.distinct(), "line-keys")
+    return bloom.split(rows, key, keys)[0].join(keys, key, "left_semi").select(*rows.columns)
+
+
 def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by key, those whose key occurs more than once. Holds one row over from batch to batch."""
     held, again = None, False  # the last row so far, and whether its key has occurred before it
