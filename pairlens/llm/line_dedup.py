@@ -44,6 +44,17 @@ def words(line: str) -> list[str]:
     return line.split() if line.isascii() else UNSPACED.sub(r" \1 ", line).split()
 
 
+def end_words(line: str, span: int) -> list[str]:
+    """The first ``span`` words of a line, then its last ``span`` words; none if it has fewer. Reads only the ends of a long line."""
+    chars = 12 * span
+    if len(line) > 2 * chars:
+        first, last = words(line[:chars]), words(line[-chars:])
+        if len(first) > span and len(last) > span:  # only the word at the cut can be incomplete
+            return first[:span] + last[-span:]
+    whole = words(line)
+    return whole[:span] + whole[-span:] if len(whole) >= span else []
+
+
 def within(a: list[str], b: list[str], edits: int) -> bool:
     """Can ``a`` become ``b`` by that many insertions, deletions and replacements of words?"""
     if abs(len(a) - len(b)) > edits:
@@ -76,9 +87,20 @@ def variant_keys(lines: list[list[str]], span: int) -> np.ndarray:
 
 
 def word_parities(lines: list[list[str]]) -> np.ndarray:
-    """For words of 64 kinds, a bit for each kind that stands in the line an odd number of times. An edit changes two bits at most."""
-    bits = np.uint64(1) << (_hashes([w for line in lines for w in line]) >> np.uint64(58))
-    ends = np.cumsum([0] + [len(x) for x in lines])
+    """For words of 64 kinds, a bit for each kind that stands in the line an odd number of times. An edit changes two bits at most.
+
+    The second place of a word counts as another word than its first, and so on. So
+    lines of a few words repeated many times differ in as many bits as others do.
+    """
+    hashes = _hashes([w for line in lines for w in line])
+    lengths = [len(x) for x in lines]
+    line = np.repeat(np.arange(len(lines)), lengths)
+    order = np.lexsort((hashes, line))
+    hashes, line, at = hashes[order], line[order], np.arange(len(order))
+    again = np.append(False, (hashes[1:] == hashes[:-1]) & (line[1:] == line[:-1]))[:len(at)]
+    nth = (at - np.maximum.accumulate(np.where(again, 0, at))).astype(np.uint64)
+    bits = np.uint64(1) << (_mixed(hashes + nth * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58))
+    ends = np.cumsum([0] + lengths)
     before = np.append(np.uint64(0), np.bitwise_xor.accumulate(bits))
     return before[ends[1:]] ^ before[ends[:-1]]
 
@@ -105,41 +127,45 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if not 0 <= max_edits <= 3 or words_per_edit < 3:
         raise ValueError("max_edits must be 0 to 3 and words_per_edit 3 or more")
     lines = _lines(docs, doc_id, text)
-    distinct = stored(lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.first("value").alias("value"),
-                                                F.count("*").alias("n")), "distinct-lines")
-    near = _near_earlier(distinct, words_per_edit, max_edits) if max_edits else distinct.select("hash").limit(0)
-    verdicts = distinct.join(near.withColumn("near", F.lit(True)), "hash", "left").filter("near OR n > 1")
-    verdicts = stored(verdicts.select("hash", "n", F.when(F.col("near").isNull(), F.col("place")).alias("stays")), "repeated-lines")
-    maybe, _ = bloom.split(lines.select("doc_id", "line", "hash"), "hash", verdicts)
-    found = join_groups(maybe, verdicts, "hash", "n", distinct.agg(F.sum("n")).first()[0] or 0)
+    places = stored(lines.select("doc_id", "line", "hash"), "line-places")  # texts stay in the documents: they are most of the bytes
+    copied = places.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("place"), F.count("*").alias("n")).filter("n > 1")
+    near = _near_earlier(lines, words_per_edit, max_edits) if max_edits else places.select("hash").limit(0)
+    verdicts = copied.join(near.withColumn("near", F.lit(True)), "hash", "full").select(
+        "hash", F.coalesce("n", F.lit(1)).alias("n"), F.when(F.col("near").isNull(), F.col("place")).alias("stays"))
+    found = join_groups(places, stored(verdicts, "repeated-lines"), "hash", "n", places.count())
     return found.filter(F.col("stays").isNull() | (F.struct("doc_id", "line") > F.col("stays"))).select("doc_id", "line", "hash").distinct()
 
 
-def _near_earlier(distinct: DataFrame, words_per_edit: int, max_edits: int) -> DataFrame:
+def _near_earlier(lines: DataFrame, words_per_edit: int, max_edits: int) -> DataFrame:
     """Hashes of the lines that are near an earlier line that stays."""
     span = words_per_edit - 1  # the shortest line that can be near another has so many words
 
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "value")):
-            split = [words(x) for x in batch.column("value").to_pylist()]
-            long = [i for i, line in enumerate(split) if len(line) >= span]
-            keys = variant_keys([split[i] for i in long], span)
-            hashes = np.asarray(batch.column("hash"))[long]
+            texts = dict(zip(batch.column("hash").to_pylist(), batch.column("value").to_pylist()))  # copies count once
+            long = {name: line for name, line in ((name, end_words(x, span)) for name, x in texts.items()) if line}
+            keys = variant_keys(list(long.values()), span)
+            hashes = np.fromiter(long, np.int64, len(long))
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(hashes, 2 * span))], names=["key", "hash"])
 
-    keys = distinct.select("hash", "value").mapInArrow(variants, "key bigint, hash bigint")
-    shared = stored(keys.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_keys, "key bigint, hash bigint"), "shared-variants")
+    def shared_by_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeated_keys(_distinct_rows(batches))
+
+    keys = lines.select("hash", "value").mapInArrow(variants, "key bigint, hash bigint")
+    shared = stored(keys.repartition("key").sortWithinPartitions("key").mapInArrow(shared_by_lines, "key bigint, hash bigint"), "shared-variants")
 
     def with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "value")):
             parities = word_parities([words(x) for x in batch.column("value").to_pylist()])
             yield batch.append_column("parities", pa.array(parities.view(np.int64)))
 
-    members = _found(distinct.select("hash", "place", "value"), "hash", shared.select("hash"))
+    sharing = stored(shared.select("hash").distinct(), "line-keys")
+    members = bloom.split(lines, "hash", sharing)[0].groupBy("hash").agg(
+        F.min(F.struct("doc_id", "line")).alias("place"), F.first("value").alias("value")).join(sharing, "hash", "left_semi")
     # Numbers in the order of first places: a smaller one is an earlier line.
     ordered = members.orderBy("place", "hash").select(F.monotonically_increasing_id().alias("id"), "hash", "value")
     ordered = stored(ordered.mapInArrow(with_parities, "id bigint, hash bigint, value string, parities bigint"), "ordered-lines")
-    entries = stored(shared.join(ordered.select("hash", "id", "parities"), "hash").select("key", "id", "parities"), "variant-entries")
+    entries = stored(shared.repartition("hash").distinct().join(ordered.select("hash", "id", "parities"), "hash").select("key", "id", "parities"), "variant-entries")
 
     def near(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs (earlier, later), those that are near."""
@@ -180,6 +206,17 @@ def _found(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return bloom.split(rows, key, keys)[0].join(keys, key, "left_semi").select(*rows.columns)
 
 
+def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows without those equal to the row before, in this batch or the last."""
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = np.stack([np.asarray(c) for c in batch.columns])
+            new = np.append(last is None or (rows[:, 0] != last).any(), (rows[:, 1:] != rows[:, :-1]).any(axis=0))
+            last = rows[:, -1]
+            yield batch.filter(pa.array(new))
+
+
 def _repeated_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by key, those whose key occurs more than once. Holds one row over from batch to batch."""
     held, again = None, False  # the last row so far, and whether its key has occurred before it

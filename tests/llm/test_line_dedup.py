@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pairlens.llm import line_dedup
-from pairlens.llm.line_dedup import drop_repeated_lines, repeated_lines, variant_keys, within, word_parities
+from pairlens.llm.line_dedup import drop_repeated_lines, end_words, repeated_lines, variant_keys, within, word_parities, words
 
 
 def _distance(a, b):
@@ -106,3 +106,49 @@ def test_keys_that_occur_once_are_dropped_across_batches():
         batches = [pa.RecordBatch.from_arrays([pa.array(k), pa.array(k)], names=["key", "hash"]) for k in np.split(keys, cuts)]
         found = [k for b in line_dedup._repeated_keys(iter(batches)) for k in b.column("key").to_pylist()]
         assert found == [2, 2, 4, 4, 4, 6, 6]
+
+
+def _recorded(monkeypatch):
+    """Name and rows of every intermediate table written from now on."""
+    tables, real = [], line_dedup.stored
+
+    def stored(df, name):
+        tables.append((name, real(df, name)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    return tables
+
+
+def test_texts_of_lines_like_no_other_are_not_written(spark, monkeypatch):
+    tables = _recorded(monkeypatch)
+    like = [f"one two three four five six seven eight nine ten eleven {x}" for x in ("twelve", "dozen")]
+    alone = [" ".join(f"{x}{i}" for i in range(12)) for x in "abcdefgh"]
+    docs = spark.createDataFrame(list(enumerate(like + alone)), "doc_id int, text string")
+    assert [(r.doc_id, r.line) for r in repeated_lines(docs).collect()] == [(1, 0)]
+    assert {r.value for _, t in tables if "value" in t.columns for r in t.select("value").collect()} == set(like)
+
+
+def test_lines_of_words_repeated_many_times_are_no_candidates(spark, monkeypatch):
+    tables = _recorded(monkeypatch)
+    lines = [" ".join(["the"] * 16 + [f"a{i}"] * 16 + [f"b{i}"] * 16) for i in range(30)]
+    assert repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")).count() == 0
+    assert sum(t.count() for name, t in tables if name == "line-pairs") == 0
+    entries = next(t for name, t in tables if name == "variant-entries")
+    assert 0 < entries.count() == entries.distinct().count()
+
+
+def test_end_words_are_those_of_the_whole_line():
+    rng = random.Random(12)
+    for _ in range(2000):
+        line = " ".join(rng.choice(["a", "of", "word", "é", "一二", "x" * 70]) for _ in range(rng.randrange(80)))
+        whole = words(line)
+        assert end_words(line, 9) == (whole[:9] + whole[-9:] if len(whole) >= 9 else [])
+
+
+def test_rows_equal_to_the_one_before_are_dropped_across_batches():
+    keys, names = np.array([1, 1, 2, 2, 2, 3]), np.array([7, 7, 7, 8, 8, 8])
+    for cuts in ([1], [2, 4], [1, 2, 3, 4, 5], [0, 6]):
+        batches = [pa.RecordBatch.from_arrays([pa.array(k), pa.array(n)], names=["key", "hash"]) for k, n in zip(np.split(keys, cuts), np.split(names, cuts))]
+        found = [(r["key"], r["hash"]) for b in line_dedup._distinct_rows(iter(batches)) for r in b.to_pylist()]
+        assert found == [(1, 7), (2, 7), (2, 8), (3, 8)]
